@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.fields import created_at
 from termweave.operators.postings import index_text
+from termweave.plans import sql_parts
 from termweave.plans.common import terms_stop_then_stem
 from termweave.sources import feed, tables
 
@@ -79,3 +80,41 @@ def approx_term_authors(spark: SparkSession, data_dir: str, lg_k: int = 12) -> D
     pairs = terms.select("term", "author_id").distinct()
     g = pairs.groupBy("term").agg(F.hll_sketch_agg("author_id", lg_k).alias("s"))
     return g.select("term", F.hll_sketch_estimate("s").cast("double").alias("est_authors"))
+
+
+# Reference SQL (DuckDB) for the author queries.
+AUTHOR_ACTIVITY_SQL = (
+    "WITH "
+    + sql_parts.FEED_CTES.strip()
+    + f"""
+SELECT author_id, count(*) AS n_lines, count(DISTINCT doc_id) AS n_docs,
+       epoch_ms(min({sql_parts.created_ms_sql("doc_id")})) AS first_created,
+       epoch_ms(max({sql_parts.created_ms_sql("doc_id")})) AS last_created
+FROM accepted GROUP BY author_id"""
+)
+AUTHOR_TOP_TERMS_SQL = (
+    sql_parts.chain_a("author_id")
+    + """,
+n AS (SELECT author_id, term, count(*) AS n FROM terms_a GROUP BY author_id, term),
+r AS (SELECT *, row_number() OVER (PARTITION BY author_id ORDER BY n DESC, term) AS rank FROM n)
+SELECT author_id, term, n, rank FROM r WHERE rank <= 10"""
+)
+AUTHOR_PROFILE_SQL = (
+    "WITH "
+    + sql_parts.FEED_CTES.strip()
+    + """,
+o AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY author_id
+      ORDER BY length(ltrim(doc_id, '0')) DESC, ltrim(doc_id, '0') DESC, arrived_at DESC NULLS LAST,
+               file_name DESC, byte_offset DESC) AS rn
+  FROM accepted)
+SELECT author_id, screen_name, display_name, doc_id FROM o WHERE rn = 1"""
+)
+TERM_AUTHOR_INDEX_SQL = (
+    sql_parts.chain_a("author_id")
+    + """,
+n AS (SELECT term, author_id, count(*) AS n FROM terms_a GROUP BY term, author_id)
+SELECT term, string_agg(author_id || ':' || n, ';' ORDER BY n DESC, author_id) AS postings, count(*) AS n_authors
+FROM n GROUP BY term"""
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from termweave.operators.analysis import drop_default_stopwords, drop_stopwords, lowercase, tokenize
 from termweave.operators.postings import collect_postings as _collect, count_terms as _count, index_text
+from termweave.plans import sql_parts
 from termweave.sources import tables
 from termweave.sources.stopwords import stop_list
 
@@ -63,3 +64,37 @@ def corpus_stop_words(docs: DataFrame, min_share: float = 0.2) -> DataFrame:
 
 def derive_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_stop_words(_docs(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the queries above.
+_DOC_TOKENS = "WITH " + sql_parts.tokens_cte("doc_tokens", "documents", "doc_id").strip()
+_DOC_TERMS = (
+    _DOC_TOKENS
+    + f""",
+doc_terms AS (
+  SELECT doc_id, lower(token) AS term FROM doc_tokens WHERE lower(token) NOT IN {sql_parts.DEFAULT_STOPS_SQL}
+),
+doc_counts AS (SELECT term, doc_id, count(*) AS tf FROM doc_terms GROUP BY term, doc_id)"""
+)
+
+DOCUMENT_TOKENS_SQL = _DOC_TOKENS + "\nSELECT doc_id, token FROM doc_tokens"
+DOCUMENT_TERMS_SQL = _DOC_TERMS + "\nSELECT doc_id, term FROM doc_terms"
+DOCUMENT_TERMS_CUSTOM_STOPS_SQL = (
+    _DOC_TOKENS
+    + ","
+    + sql_parts.STOP_LIST_CTES.strip()
+    + "\nSELECT doc_id, lower(token) AS term FROM doc_tokens WHERE lower(token) NOT IN (SELECT word FROM stop_main)"
+)
+DOCUMENT_TERM_COUNTS_SQL = _DOC_TERMS + "\nSELECT term, doc_id, tf FROM doc_counts"
+DOCUMENT_INDEX_SQL = (
+    _DOC_TERMS
+    + "\nSELECT term, string_agg(doc_id || ':' || tf, ';' ORDER BY tf DESC, doc_id) AS postings"
+    + "\nFROM doc_counts GROUP BY term"
+)
+CORPUS_STOP_WORDS_SQL = (
+    _DOC_TOKENS
+    + """,
+n_docs AS (SELECT count(*) AS n FROM documents),
+df AS (SELECT lower(token) AS term, count(DISTINCT doc_id) AS df FROM doc_tokens GROUP BY 1)
+SELECT term, df, CAST(df AS DOUBLE) / n AS share FROM df, n_docs WHERE df >= 0.2 * n"""
+)

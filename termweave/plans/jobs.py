@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.operators.postings import count_terms, index_text
+from termweave.plans import sql_parts
 from termweave.plans.common import terms_stem_then_stop, terms_stop_then_stem
 from termweave.session import fresh_path
 from termweave.sources import tables
@@ -187,3 +188,39 @@ __all__ = [
     "staged_index",
     "term_counts_from_lines",
 ]
+
+
+# Reference SQL (DuckDB) for the job queries.
+_COUNTS_A = sql_parts.chain_a() + ",\ncounts_a AS (SELECT term, doc_id, count(*) AS tf FROM terms_a GROUP BY term, doc_id)"
+_COUNTS_B = sql_parts.chain_b() + ",\ncounts_b AS (SELECT term, doc_id, count(*) AS tf FROM terms_b GROUP BY term, doc_id)"
+
+FEED_INDEX_SQL = (
+    _COUNTS_A
+    + "\nSELECT term, string_agg(doc_id || ':' || tf, ';' ORDER BY tf DESC, doc_id) AS postings FROM counts_a GROUP BY term"
+)
+FEED_TERM_COUNTS_SQL = _COUNTS_B + "\nSELECT term, doc_id, tf FROM counts_b"
+FEED_TERM_COUNTS_DEFAULT_STOPS_SQL = (
+    sql_parts.chain_b(stops="default")
+    + "\nSELECT term, doc_id, count(*) AS tf FROM terms_b GROUP BY term, doc_id"
+)
+SAVED_COUNTS_INDEX_SQL = (
+    "WITH "
+    + sql_parts.COUNT_CTES.strip()
+    + "\nSELECT term, string_agg(doc_id || ':' || tf || ';', '' ORDER BY tf DESC, doc_id) AS postings"
+    + "\nFROM count_valid GROUP BY term"
+)
+STAGED_INDEX_SQL = (
+    _COUNTS_B
+    + "\nSELECT term, string_agg(doc_id || ':' || tf || ';', '' ORDER BY tf DESC, doc_id) AS postings"
+    + "\nFROM counts_b WHERE TRY_CAST(doc_id AS BIGINT) > 100000 GROUP BY term"
+)
+INDEX_VARIANT_DIFF_SQL = (
+    sql_parts.chains_a_and_b()
+    + """,
+counts_a AS (SELECT term, doc_id, count(*) AS tf FROM terms_a GROUP BY term, doc_id),
+counts_b AS (SELECT term, doc_id, count(*) AS tf FROM terms_b
+             WHERE TRY_CAST(doc_id AS BIGINT) > 100000 GROUP BY term, doc_id)
+SELECT term, doc_id, coalesce(a.tf, 0) AS tf_a, coalesce(b.tf, 0) AS tf_b
+FROM counts_a a FULL OUTER JOIN counts_b b USING (term, doc_id)
+WHERE coalesce(a.tf, 0) <> coalesce(b.tf, 0)"""
+)

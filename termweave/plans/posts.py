@@ -11,6 +11,7 @@ from termweave.operators import analysis
 from termweave.operators.analysis import stem_terms, tokenize
 from termweave.operators.analysis import stem_vocabulary as _stem_vocabulary
 from termweave.operators.postings import count_terms
+from termweave.plans import sql_parts
 from termweave.plans.common import post_terms, post_tokens, terms_stem_then_stop, terms_stop_then_stem
 from termweave.sources import feed, tables
 from termweave.sources.stopwords import read_stopwords as _read_stopwords
@@ -143,3 +144,90 @@ def upsert_post_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = analysis.analyze_stem_then_stop(tokens, _main(spark, data_dir), tables.lexicon(spark, data_dir))
     return count_terms(terms)
 
+
+
+# Reference SQL (DuckDB) for the feed queries.
+_FEED = "WITH " + sql_parts.FEED_CTES.strip()
+POST_FIELDS_SQL = (
+    _FEED
+    + "\nSELECT file_name, byte_offset, f[1] AS doc_id, f[2] AS author_id, f[3] AS screen_name,"
+    + " f[4] AS display_name, f[5] AS text, f[6] AS entities FROM split_lines WHERE len(f) = 6"
+)
+LINE_VALIDATION_SQL = _FEED + "\nSELECT file_name, byte_offset, reason IS NULL AS accepted, reason FROM classified"
+REJECTS_BY_REASON_SQL = (
+    _FEED + "\nSELECT file_name, reason, count(*) AS n_lines FROM classified WHERE reason IS NOT NULL GROUP BY ALL"
+)
+FILE_INGEST_SQL = (
+    _FEED
+    + """
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL) AS n_accepted,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS n_rejected, sum(strlen(line) + 1) AS n_bytes,
+       timezone('UTC', max(arrived_at)) AS arrived_at
+FROM classified GROUP BY file_name"""
+)
+NUMERIC_ID_POSTS_SQL = (
+    f"SELECT * FROM ({POST_FIELDS_SQL}) WHERE regexp_full_match(doc_id, '[0-9]+') AND regexp_full_match(author_id, '[0-9]+')"
+)
+AUTHOR_FILTERED_POSTS_SQL = (
+    f"SELECT * FROM ({POST_FIELDS_SQL}) WHERE regexp_full_match(author_id, '[0-9]+')"
+    " AND TRY_CAST(author_id AS BIGINT) > 100000"
+)
+STOP_WORDS_SQL = "WITH " + sql_parts.STOP_LIST_CTES.strip() + "\nSELECT list_name, word FROM stop_words_nonempty"
+POST_TOKENS_SQL = (
+    _FEED
+    + ","
+    + sql_parts.tokens_cte("post_tokens", "accepted", "file_name, byte_offset, doc_id")
+    + "\nSELECT file_name, byte_offset, pos, doc_id, token FROM post_tokens"
+)
+TERMS_STOP_THEN_STEM_SQL = sql_parts.chain_a() + "\nSELECT file_name, byte_offset, pos, doc_id, term FROM terms_a"
+TERMS_STEM_THEN_STOP_SQL = sql_parts.chain_b() + "\nSELECT file_name, byte_offset, pos, doc_id, term FROM terms_b"
+STEM_VOCABULARY_SQL = (
+    sql_parts.post_terms_ctes()
+    + """
+SELECT v.term, coalesce(s.stem, v.term) AS stem, coalesce(s.stem, v.term) <> v.term AS changed
+FROM stem_vocab v LEFT JOIN post_stems s ON v.term = s.term"""
+)
+STOPWORD_HITS_SQL = (
+    sql_parts.post_terms_ctes()
+    + ","
+    + sql_parts.STOP_LIST_CTES.strip()
+    + """,
+surface AS (SELECT term, count(*) AS n FROM post_terms GROUP BY term),
+stemmed AS (SELECT coalesce(s.stem, t.term) AS stem, t.n FROM surface t LEFT JOIN post_stems s ON t.term = s.term),
+by_stem AS (SELECT stem, sum(n) AS n FROM stemmed GROUP BY stem)
+SELECT w.list_name, w.word, coalesce(a.n, 0) AS n_surface, coalesce(b.n, 0) AS n_stemmed
+FROM stop_words_nonempty w LEFT JOIN surface a ON a.term = w.word LEFT JOIN by_stem b ON b.stem = w.word"""
+)
+DUPLICATE_DOC_IDS_SQL = (
+    _FEED
+    + """
+SELECT doc_id, count(*) AS n_lines, count(DISTINCT text) AS n_texts, count(DISTINCT file_name) AS n_files,
+       timezone('UTC', min(arrived_at)) AS first_arrived, timezone('UTC', max(arrived_at)) AS last_arrived
+FROM accepted GROUP BY doc_id HAVING count(*) >= 2"""
+)
+LATE_LINES_SQL = (
+    _FEED
+    + f""",
+dated AS (SELECT file_name, byte_offset, doc_id, {sql_parts.created_ms_sql("doc_id")} AS ms, arrived_at FROM accepted)
+SELECT file_name, byte_offset, doc_id, epoch_ms(ms) AS created, timezone('UTC', arrived_at) AS arrived_at,
+       CAST(floor((epoch_ms(arrived_at) - ms) / 1000) AS BIGINT) AS delay_seconds
+FROM dated WHERE ms IS NOT NULL AND arrived_at IS NOT NULL AND epoch_ms(arrived_at) - ms > 86400000"""
+)
+NEWEST_VERSION_COUNTS_SQL = (
+    "WITH "
+    + sql_parts.FEED_CTES.strip()
+    + """,
+newest AS (
+  SELECT file_name, byte_offset, doc_id, text FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY arrived_at DESC NULLS LAST, file_name DESC,
+                                 byte_offset DESC) AS rn
+    FROM accepted) WHERE rn = 1
+),"""
+    + sql_parts.tokens_cte("post_tokens", "newest", "file_name, byte_offset, doc_id")
+    + """,
+post_terms AS (SELECT file_name, byte_offset, doc_id, pos, lower(token) AS term FROM post_tokens),"""
+    + sql_parts.stems_cte("post_stems", "post_terms")
+    + ","
+    + sql_parts.chain_b_part()
+    + "\nSELECT term, doc_id, count(*) AS tf FROM terms_b GROUP BY term, doc_id"
+)

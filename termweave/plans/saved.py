@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.operators import postings as P
+from termweave.plans import sql_parts
 from termweave.sources import tables
 from termweave.sources.counts import parse_term_counts as _parse_counts
 from termweave.sources.counts import rejected_count_lines as _rejected
@@ -131,3 +132,90 @@ def posting_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     )
 
 
+
+
+# Reference SQL (DuckDB) for the saved-folder queries.
+_COUNTS = "WITH " + sql_parts.COUNT_CTES.strip()
+_PAIRS = _COUNTS + ",\npairs AS (SELECT term, doc_id, sum(tf) AS tf FROM count_valid GROUP BY term, doc_id)"
+_RANKED = (
+    _PAIRS
+    + ",\nranked AS (SELECT term, doc_id, tf, row_number() OVER (PARTITION BY term ORDER BY tf DESC, doc_id) AS rank"
+    + " FROM pairs)"
+)
+_INDEX = "WITH " + sql_parts.INDEX_CTES.strip()
+
+PARSED_COUNTS_SQL = _COUNTS + "\nSELECT file_name, byte_offset, term, doc_id, tf FROM count_parsed"
+VALID_COUNTS_SQL = _COUNTS + "\nSELECT file_name, byte_offset, term, doc_id, tf FROM count_valid"
+REJECTED_COUNT_LINES_SQL = r"""
+WITH s AS (SELECT file_name, byte_offset, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f FROM count_lines),
+r AS (
+  SELECT file_name, byte_offset, CASE
+      WHEN len(f) <> 3 THEN 'field_count'
+      WHEN NOT regexp_full_match(f[2], '[0-9]+') THEN 'doc_id_not_numeric'
+      WHEN NOT regexp_full_match(f[3], '[0-9]+') THEN 'tf_not_numeric'
+      WHEN TRY_CAST(f[2] AS BIGINT) IS NULL OR TRY_CAST(f[3] AS BIGINT) IS NULL THEN 'out_of_range'
+      WHEN TRY_CAST(f[2] AS BIGINT) <= 100000 THEN 'doc_id_not_above_threshold'
+    END AS reason
+  FROM s)
+SELECT file_name, byte_offset, reason FROM r WHERE reason IS NOT NULL"""
+SORTED_COUNTS_SQL = _COUNTS + "\nSELECT term, doc_id, tf FROM count_valid"
+RANKED_POSTINGS_SQL = _RANKED + "\nSELECT term, doc_id, tf, rank FROM ranked"
+TOP_POSTINGS_SQL = _RANKED + "\nSELECT term, doc_id, tf, rank FROM ranked WHERE rank <= 10"
+POSTING_BLOCKS_SQL = (
+    _RANKED
+    + """
+SELECT term, (rank - 1) // 1000 AS block, count(*) AS n_entries,
+       string_agg(doc_id || ':' || tf, ';' ORDER BY rank) AS postings
+FROM ranked GROUP BY term, (rank - 1) // 1000"""
+)
+TERM_STATISTICS_SQL = (
+    _COUNTS
+    + "\nSELECT term, count(DISTINCT doc_id) AS df, sum(tf) AS cf, max(tf) AS max_tf FROM count_valid GROUP BY term"
+)
+DOCUMENT_LENGTHS_SQL = (
+    _COUNTS + "\nSELECT doc_id, count(DISTINCT term) AS n_terms, sum(tf) AS length FROM count_valid GROUP BY doc_id"
+)
+INDEX_SIZE_SQL = (
+    _COUNTS
+    + """
+SELECT count(*) AS n_lines, count(DISTINCT term) AS n_terms, count(DISTINCT doc_id) AS n_docs,
+       (SELECT count(*) FROM (SELECT DISTINCT term, doc_id FROM count_valid)) AS n_pairs,
+       CAST(sum(tf) AS BIGINT) AS total_tf,
+       (SELECT max(df) FROM (SELECT count(DISTINCT doc_id) AS df FROM count_valid GROUP BY term)) AS max_df
+FROM count_valid"""
+)
+INDEX_ENTRIES_SQL = _INDEX + "\nSELECT file_name, byte_offset, position, term, doc_id, tf FROM index_entries"
+MALFORMED_ENTRIES_SQL = r"""
+WITH pieces AS (
+  SELECT file_name, byte_offset,
+         list_filter(string_split(substr(line, instr(line, chr(9)) + 1), ';'), lambda p: p <> '') AS ps
+  FROM index_lines WHERE instr(line, chr(9)) > 0
+),
+numbered AS (SELECT file_name, byte_offset, unnest(ps) AS piece, generate_subscripts(ps, 1) AS piece_no FROM pieces)
+SELECT file_name, byte_offset, CAST(0 AS BIGINT) AS piece_no, line AS piece FROM index_lines WHERE instr(line, chr(9)) = 0
+UNION ALL
+SELECT file_name, byte_offset, piece_no, piece FROM numbered
+WHERE NOT (regexp_full_match(piece, '[0-9]+:[0-9]+')
+           AND TRY_CAST(split_part(piece, ':', 1) AS BIGINT) IS NOT NULL
+           AND TRY_CAST(split_part(piece, ':', 2) AS BIGINT) IS NOT NULL)"""
+MERGED_SHARDS_SQL = (
+    _INDEX
+    + """,
+pairs AS (SELECT term, doc_id, sum(tf) AS tf FROM index_entries GROUP BY term, doc_id)
+SELECT term, string_agg(doc_id || ':' || tf || ';', '' ORDER BY tf DESC, doc_id) AS postings, count(*) AS n_docs
+FROM pairs GROUP BY term"""
+)
+UPSERTED_INDEX_SQL = (
+    "WITH "
+    + sql_parts.INDEX_CTES.strip()
+    + ","
+    + sql_parts.COUNT_CTES.strip()
+    + """,
+old AS (SELECT term, doc_id, sum(tf) AS tf FROM index_entries GROUP BY term, doc_id),
+new AS (SELECT term, doc_id, sum(tf) AS tf FROM count_valid GROUP BY term, doc_id),
+merged AS (
+  SELECT term, doc_id, coalesce(new.tf, old.tf) AS tf, CASE WHEN new.tf IS NOT NULL THEN 'new' ELSE 'old' END AS source
+  FROM old FULL OUTER JOIN new USING (term, doc_id)
+)
+SELECT term, doc_id, tf, source, row_number() OVER (PARTITION BY term ORDER BY tf DESC, doc_id) AS rank FROM merged"""
+)
