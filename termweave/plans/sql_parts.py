@@ -124,10 +124,10 @@ stem_cands AS (
 )"""
 
 
-def post_terms_ctes(carry: str = "") -> str:
+def post_terms_ctes(carry: str = "", extra: str = "") -> str:
     """CTEs ending in ``post_terms``(file_name, byte_offset, pos, doc_id, [carry,] term):
     lower-cased tokens of accepted lines, with ``post_stems`` over them."""
-    keys = "file_name, byte_offset, doc_id" + (f", {carry}" if carry else "")
+    keys = _keys(carry, extra)
     return (
         "WITH "
         + FEED_CTES.strip()
@@ -139,13 +139,13 @@ post_terms AS (SELECT {keys}, pos, lower(token) AS term FROM post_tokens),"""
     )
 
 
-def _keys(carry: str) -> str:
-    return "file_name, byte_offset, doc_id" + (f", {carry}" if carry else "")
+def _keys(carry: str = "", extra: str = "") -> str:
+    return "file_name, byte_offset, doc_id" + "".join(f", {c}" for c in (carry, extra) if c)
 
 
-def chain_a_part(carry: str = "") -> str:
+def chain_a_part(carry: str = "", extra: str = "") -> str:
     """CTE ``terms_a``: default stop words on surface forms, then stems."""
-    cols = ", ".join("t." + k.strip() for k in _keys(carry).split(","))
+    cols = ", ".join("t." + k.strip() for k in _keys(carry, extra).split(","))
     return f"""
 terms_a AS (
   SELECT {cols}, t.pos, coalesce(s.stem, t.term) AS term
@@ -171,8 +171,8 @@ terms_b AS (SELECT * FROM stemmed WHERE {stop_filter})"""
     )
 
 
-def chain_a(carry: str = "") -> str:
-    return post_terms_ctes(carry) + "," + chain_a_part(carry)
+def chain_a(carry: str = "", extra: str = "") -> str:
+    return post_terms_ctes(carry, extra) + "," + chain_a_part(carry, extra)
 
 
 def chain_b(carry: str = "", stops: str = "main") -> str:
