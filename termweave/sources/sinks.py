@@ -47,7 +47,25 @@ def write_sorted_term_counts(counts: DataFrame, path: str, shards: int | None =
 def write_index(index: DataFrame, path: str, shards: int | None = None) -> None:
     """Save ``term TAB postings`` lines: exactly ``shards`` files, each term in
     one file, every file sorted by term."""
-    _write_lines(shard_by_term(index, shards), ["term", "postings"], path)
+    n = _shards(index, shards)
+    _write_lines(shard_by_term(index, n), ["term", "postings"], path)
+    _add_empty_shards(index.sparkSession, path, n)
+
+
+def _add_empty_shards(spark, path: str, shards: int) -> None:
+    """Spark writes no file for an empty partition; create an empty part file
+    for each such shard so the folder always holds exactly ``shards`` files."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    present = set()
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("part-"):
+            present.add(int(name[5:10]))
+    for i in range(shards):
+        if i not in present:
+            fs.create(jvm.org.apache.hadoop.fs.Path(folder, f"part-{i:05d}-empty.txt"), False).close()
 
 
 def write_index_by_day(index: DataFrame, path: str) -> None:
