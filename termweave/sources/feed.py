@@ -51,6 +51,21 @@ def reject_reason(fields, author_above: int | None = ID_THRESHOLD):
     return reason
 
 
+# An accepted line in one pattern: digit doc_id, digit author_id, three more
+# fields, a non-empty sixth field, then only tabs.  Filtering on the raw line
+# keeps the split out of the filter, so lines are split once, after it.
+_ACCEPTED_SHAPE = r"\A[0-9]++\t[0-9]++\t[^\t]*+\t[^\t]*+\t[^\t]*+\t[^\t]++\t*+\z"
+
+
+def accepted_line(line, author_above: int | None = ID_THRESHOLD):
+    """True for lines every validation rule accepts (see ``reject_reason``)."""
+    author = F.substring_index(F.substring_index(line, "\t", 2), "\t", -1)
+    ok = line.rlike(_ACCEPTED_SHAPE) & author.try_cast("bigint").isNotNull()
+    if author_above is not None:
+        ok = ok & (author.try_cast("bigint") > author_above)
+    return F.coalesce(ok, F.lit(False))
+
+
 def parse_posts(lines: DataFrame) -> DataFrame:
     """Lines with exactly six fields, split into the post fields as text."""
     wf = _with_fields(lines, ("file_name", "byte_offset"))
@@ -87,9 +102,8 @@ def accepted_posts(
     """Accepted lines split into the six fields, with file_name, byte_offset and
     any ``extra`` input columns (such as arrived_at) carried along."""
     keep = ("file_name", "byte_offset", *extra)
-    wf = _with_fields(lines, keep)
-    ok = wf.where(reject_reason(F.col("_f"), author_above).isNull())
-    return _fields(list(keep), ok)
+    ok = lines.where(accepted_line(F.col("line"), author_above))
+    return _fields(list(keep), _with_fields(ok, keep))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

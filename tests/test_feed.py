@@ -61,3 +61,26 @@ def test_accepted_posts_carry_arrival(spark):
     df = feed.accepted_posts(lines_df(spark, POSTS, arrived_at="2026-03-02 10:00:00"), extra=("arrived_at",))
     assert df.where(F.col("arrived_at").isNull()).count() == 0
     assert df.count() == 7
+
+
+def test_accepted_shape_agrees_with_rule_by_rule_validation(spark, data_root):
+    import os
+
+    from termweave.sources import tables
+
+    for name in ("sf0.01", "odd"):
+        lines = tables.post_lines(spark, os.path.join(data_root, name))
+        fast = {(r.file_name, r.byte_offset) for r in feed.accepted_posts(lines).collect()}
+        slow = {
+            (r.file_name, r.byte_offset)
+            for r in feed.validate_post_lines(lines).where("accepted").collect()
+        }
+        assert fast == slow
+
+
+def test_accepted_shape_on_edge_lines(spark):
+    lines = POSTS + ["1\t2", "\t\t\t\t\t", "1\t200000\ta\tb\tc\td\t\t", "1\t200000\t\t\t\td", "1\t200000\ta\tb\tc\t\td"]
+    df = lines_df(spark, lines)
+    fast = {r.byte_offset for r in feed.accepted_posts(df).collect()}
+    slow = {r.byte_offset for r in feed.validate_post_lines(df).where("accepted").collect()}
+    assert fast == slow
