@@ -10,6 +10,7 @@ from termweave.functions.fields import created_at
 from termweave.operators import analysis
 from termweave.operators.analysis import stem_terms, tokenize
 from termweave.operators.analysis import stem_vocabulary as _stem_vocabulary
+from termweave.operators.kstem import kstem_vocabulary as _kstem_vocabulary
 from termweave.operators.postings import count_terms
 from termweave.plans import sql_parts
 from termweave.plans.common import post_terms, post_tokens, terms_stem_then_stop, terms_stop_then_stem
@@ -71,6 +72,11 @@ def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stem_vocabulary(post_terms(_lines(spark, data_dir)), tables.lexicon(spark, data_dir))
 
 
+def kstem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct lower-cased post term with its Krovetz-style stem."""
+    return _kstem_vocabulary(post_terms(_lines(spark, data_dir)), tables.lexicon(spark, data_dir))
+
+
 def stopword_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (list_name, word): tokens equal to the word before and after stemming."""
     words = _read_stopwords(tables.stopword_lines(spark, data_dir))
