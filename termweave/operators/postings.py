@@ -75,8 +75,40 @@ def posting_order(term: str = "term", doc: str = "doc_id") -> Window:
     return Window.partitionBy(term).orderBy(F.col("tf").desc(), F.col(doc).asc())
 
 
-def rank_postings(counts: DataFrame, term: str = "term", doc: str = "doc_id") -> DataFrame:
-    """Add ``rank``, the 1-based position of each document in its term's list."""
+def rank_postings(counts: DataFrame, term: str = "term", doc: str = "doc_id", partitions: int | None = None) -> DataFrame:
+    """Add ``rank``, the 1-based position of each document in its term's list.
+
+    Skew-safe: rows are range-partitioned on (term, tf desc, doc_id), so a
+    term holding a large share of all rows is split over many partitions
+    instead of being sorted by one task.  Each partition ranks its own slice
+    of a term; a term that crosses a partition boundary (at most one per
+    boundary, so at most ``partitions - 1`` terms) gets the counts of its
+    earlier slices added from a small broadcast table."""
+    spark = counts.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("tf").desc(), F.col(doc).asc()]
+    ranged = counts.repartitionByRange(n, F.col(term), *order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid", term).orderBy(*order))
+    )
+    # Terms at the edges of each partition; only they can span partitions.
+    edges = ranged.groupBy("_pid").agg(F.min(term).alias("_first"), F.max(term).alias("_last"))
+    edge_terms = edges.select(F.explode(F.array("_first", "_last")).alias(term)).distinct()
+    slices = (
+        ranged.join(F.broadcast(edge_terms), term, "left_semi")
+        .groupBy("_pid", term)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    before = Window.partitionBy(term).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("_pid", term, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked = local.join(F.broadcast(offsets), ["_pid", term], "left")
+    rank = (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("bigint")
+    return ranked.select(*counts.columns, rank.alias("rank"))
+
+
+def rank_postings_single_sort(counts: DataFrame, term: str = "term", doc: str = "doc_id") -> DataFrame:
+    """``rank`` from one window per term: simplest plan, but each term is
+    sorted by a single task."""
     return counts.withColumn("rank", F.row_number().over(posting_order(term, doc)).cast("bigint"))
 
 
@@ -86,7 +118,7 @@ def top_postings(counts: DataFrame, k: int = 10, term: str = "term", doc: str =
     The rank filter lets the planner cut each term to ``k`` rows on the map
     side before the shuffle, so a frequent term moves no more than ``k`` rows
     per input partition."""
-    return rank_postings(counts, term, doc).where(F.col("rank") <= k)
+    return rank_postings_single_sort(counts, term, doc).where(F.col("rank") <= k)
 
 
 def block_postings(counts: DataFrame, block_size: int = 1000, term: str = "term", doc: str = "doc_id") -> DataFrame:

@@ -69,3 +69,24 @@ def test_index_summary_handles_empty_input(spark):
     assert (row.n_lines, row.n_terms, row.n_docs, row.n_pairs, row.total_tf, row.max_df) == (0, 0, 0, 0, None, None)
     (row,) = P.index_summary(_counts(spark, [("a", "1", 2), ("a", "1", 3), ("b", "1", 1), ("a", "2", 1)])).collect()
     assert (row.n_lines, row.n_terms, row.n_docs, row.n_pairs, row.total_tf, row.max_df) == (4, 2, 2, 3, 7, 2)
+
+
+def test_skew_safe_ranks_equal_single_sort_ranks_with_a_hot_term(spark):
+    import random
+
+    rng = random.Random(17)
+    # One made-up term holds most rows, so it spans many range partitions.
+    rows = [("hot", f"{i:06d}", rng.randint(1, 4)) for i in range(4000)]
+    rows += [(t, str(rng.randint(1, 300)), rng.randint(1, 9)) for t in ["a", "b", "c", "zz"] for _ in range(200)]
+    pairs = P.sum_counts(_counts(spark, rows))
+    want = {(r.term, r.doc_id): r.rank for r in P.rank_postings_single_sort(pairs).collect()}
+    for parts in (1, 5, 16):
+        got = {(r.term, r.doc_id): r.rank for r in P.rank_postings(pairs, partitions=parts).collect()}
+        assert got == want
+
+
+def test_skew_safe_ranks_keep_repeated_entries(spark):
+    rows = [("t", "1", 2), ("t", "1", 2), ("t", "2", 5)] + [("u", str(i), 1) for i in range(50)]
+    got = sorted((r.term, r.doc_id, r.tf, r.rank) for r in P.rank_postings(_counts(spark, rows), partitions=6).collect())
+    assert [g for g in got if g[0] == "t"] == [("t", "1", 2, 2), ("t", "1", 2, 3), ("t", "2", 5, 1)]
+    assert sorted(g[3] for g in got if g[0] == "u") == list(range(1, 51))
