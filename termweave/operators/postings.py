@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.fields import entry
+from termweave.session import shared_dir
 
 
 def count_terms(terms: DataFrame, term: str = "term", doc: str = "doc_id") -> DataFrame:
@@ -85,9 +86,17 @@ def rank_postings(counts: DataFrame, term: str = "term", doc: str = "doc_id", pa
     boundary, so at most ``partitions - 1`` terms) gets the counts of its
     earlier slices added from a small broadcast table."""
     spark = counts.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("tf").desc(), F.col(doc).asc()]
-    ranged = counts.repartitionByRange(n, F.col(term), *order).withColumn("_pid", F.spark_partition_id())
+    # The partition id is stored with the rows (a reliable checkpoint in the
+    # shared folder), so every branch below, and any recomputation after a
+    # lost executor, sees the same split of each term.
+    ranged = (
+        counts.repartitionByRange(n, F.col(term), *order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", term).orderBy(*order))
     )

@@ -90,3 +90,18 @@ def test_skew_safe_ranks_keep_repeated_entries(spark):
     got = sorted((r.term, r.doc_id, r.tf, r.rank) for r in P.rank_postings(_counts(spark, rows), partitions=6).collect())
     assert [g for g in got if g[0] == "t"] == [("t", "1", 2, 2), ("t", "1", 2, 3), ("t", "2", 5, 1)]
     assert sorted(g[3] for g in got if g[0] == "u") == list(range(1, 51))
+
+
+def test_skew_safe_ranks_over_an_input_without_fixed_order(spark):
+    """Ranks stay consistent when the input's row order changes between
+    evaluations (here the output of a shuffle join)."""
+    import random
+
+    rng = random.Random(23)
+    old = _counts(spark, [("hot", str(i), rng.randint(1, 3)) for i in range(3000)]).repartition(9)
+    new = _counts(spark, [("hot", str(i), rng.randint(1, 3)) for i in range(1500, 4500)]).repartition(5)
+    joined = old.join(new.withColumnRenamed("tf", "tf_new"), ["term", "doc_id"], "full_outer").select(
+        "term", "doc_id", F.coalesce("tf_new", "tf").alias("tf")
+    )
+    got = sorted(r.rank for r in P.rank_postings(joined, partitions=7).collect())
+    assert got == list(range(1, 4501))
