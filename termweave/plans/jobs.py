@@ -21,7 +21,8 @@ from termweave.plans import sql_parts
 from termweave.plans.common import terms_stem_then_stop, terms_stop_then_stem
 from termweave.session import fresh_path
 from termweave.sources import tables
-from termweave.sources.counts import valid_counts, validate_term_counts
+from termweave.sources import feed
+from termweave.sources.counts import rejected_count_lines, valid_counts, validate_term_counts
 from termweave.sources.sinks import write_index, write_term_counts
 from termweave.sources.stopwords import stop_list
 
@@ -224,3 +225,17 @@ SELECT term, doc_id, coalesce(a.tf, 0) AS tf_a, coalesce(b.tf, 0) AS tf_b
 FROM counts_a a FULL OUTER JOIN counts_b b USING (term, doc_id)
 WHERE coalesce(a.tf, 0) <> coalesce(b.tf, 0)"""
 )
+
+
+def run_validate_feed(spark: SparkSession, input_path: str, clean_path: str, quarantine_path: str) -> None:
+    """Split feed text files into a clean table of six-field posts and a
+    quarantine table of rejected lines with the first rule they fail."""
+    lines = tables.read_text_lines(spark, input_path)
+    feed.accepted_posts(lines, extra=("arrived_at",)).write.mode("errorifexists").parquet(clean_path)
+    feed.rejected_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
+
+
+def run_quarantine_counts(spark: SparkSession, counts_path: str, quarantine_path: str) -> None:
+    """Write the saved-count lines an index build would drop, with their reason."""
+    lines = tables.read_text_lines(spark, counts_path)
+    rejected_count_lines(lines, keep_line=True).write.mode("errorifexists").parquet(quarantine_path)

@@ -3,7 +3,7 @@ analysis chains, stemming vocabulary and stop-word tuning."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.fields import created_at
@@ -133,24 +133,49 @@ def late_post_lines(spark: SparkSession, data_dir: str, max_delay_seconds: int =
     )
 
 
-def upsert_post_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Term counts where only the newest version of each document counts."""
-    lines = _lines(spark, data_dir)
-    posts = feed.accepted_posts(tables.spread(lines), extra=("arrived_at",))
-    order = F.struct(
-        F.coalesce("arrived_at", F.lit("0001-01-01 00:00:00").cast("timestamp")).alias("a"),
+_VERSION_FLOOR = "0001-01-01 00:00:00"
+
+
+def _version(arrived_at: str = "arrived_at"):
+    """Order of versions of one document: latest arrival (none lowest), then
+    file name, then offset."""
+    return F.struct(
+        F.coalesce(arrived_at, F.lit(_VERSION_FLOOR).cast("timestamp")).alias("a"),
         F.col("file_name"),
         F.col("byte_offset"),
     )
-    latest = posts.groupBy("doc_id").agg(F.max_by(F.struct("file_name", "byte_offset", "text"), order).alias("l"))
-    newest = latest.select(
-        F.col("l.file_name").alias("file_name"), F.col("l.byte_offset").alias("byte_offset"), "doc_id", F.col("l.text").alias("text")
+
+
+def newest_version_counts(lines: DataFrame, stop_words: DataFrame | None, lexicon: DataFrame) -> DataFrame:
+    """Second-job term counts of the newest line of each doc_id, tagged with
+    that line's version: (term, doc_id, tf, arrived_at, file_name, byte_offset)."""
+    posts = feed.accepted_posts(tables.spread(lines), extra=("arrived_at",))
+    latest = posts.groupBy("doc_id").agg(
+        F.max_by(F.struct("file_name", "byte_offset", "arrived_at", "text"), _version()).alias("l")
+    )
+    newest = latest.select("doc_id", "l.*")
+    tokens = tokenize(newest, text="text", keep=("doc_id", "arrived_at", "file_name", "byte_offset"))
+    terms = analysis.analyze_stem_then_stop(tokens, stop_words, lexicon)
+    return terms.groupBy("term", "doc_id", "arrived_at", "file_name", "byte_offset").agg(
+        F.count(F.lit(1)).alias("tf")
     )
-    tokens = tokenize(newest, text="text", keep=("doc_id",))
-    terms = analysis.analyze_stem_then_stop(tokens, _main(spark, data_dir), tables.lexicon(spark, data_dir))
-    return count_terms(terms)
 
 
+def replace_document_counts(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Merge version-tagged counts by document: the newer version of a
+    doc_id replaces every stored row of it, so terms it no longer has go."""
+    if stored is None:
+        return incoming
+    both = stored.unionByName(incoming).withColumn("_v", _version())
+    newest = F.max("_v").over(Window.partitionBy("doc_id"))
+    return both.where(F.col("_v") == newest).drop("_v")
+
+
+def upsert_post_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term counts where only the newest version of each document counts."""
+    counts = newest_version_counts(_lines(spark, data_dir), _main(spark, data_dir), tables.lexicon(spark, data_dir))
+    return counts.select("term", "doc_id", "tf")
+
 
 # Reference SQL (DuckDB) for the feed queries.
 _FEED = "WITH " + sql_parts.FEED_CTES.strip()

@@ -48,9 +48,10 @@ def validate_term_counts(lines: DataFrame, doc_above: int | None = ID_THRESHOLD)
     return valid_counts(parse_term_counts(lines), doc_above)
 
 
-def rejected_count_lines(lines: DataFrame, doc_above: int = ID_THRESHOLD) -> DataFrame:
-    """Each line an index build would drop, with the first rule it fails."""
-    f = lines.select("file_name", "byte_offset", split_fields(F.col("line")).alias("_f"))
+def rejected_count_lines(lines: DataFrame, doc_above: int = ID_THRESHOLD, keep_line: bool = False) -> DataFrame:
+    """Each line an index build would drop, with the first rule it fails
+    (and the raw line with ``keep_line``, for a quarantine table)."""
+    f = lines.select("file_name", "byte_offset", "line", split_fields(F.col("line")).alias("_f"))
     doc_id, tf = F.get("_f", 1), F.get("_f", 2)
     reason = (
         F.when(field_count(F.col("_f")) != 3, F.lit("field_count"))
@@ -59,6 +60,5 @@ def rejected_count_lines(lines: DataFrame, doc_above: int = ID_THRESHOLD) -> Dat
         .when(as_long(doc_id).isNull() | as_long(tf).isNull(), F.lit("out_of_range"))
         .when(as_long(doc_id) <= doc_above, F.lit("doc_id_not_above_threshold"))
     )
-    return f.select("file_name", "byte_offset", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    out = ["file_name", "byte_offset", reason.alias("reason")] + (["line"] if keep_line else [])
+    return f.select(*out).where(F.col("reason").isNotNull())
