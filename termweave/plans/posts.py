@@ -167,8 +167,8 @@ def replace_document_counts(stored: DataFrame | None, incoming: DataFrame) -> Da
     if stored is None:
         return incoming
     both = stored.unionByName(incoming).withColumn("_v", _version())
-    newest = F.max("_v").over(Window.partitionBy("doc_id"))
-    return both.where(F.col("_v") == newest).drop("_v")
+    newest = both.withColumn("_newest", F.max("_v").over(Window.partitionBy("doc_id")))
+    return newest.where(F.col("_v") == F.col("_newest")).drop("_v", "_newest")
 
 
 def upsert_post_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
