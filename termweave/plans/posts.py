@@ -11,7 +11,6 @@ from termweave.operators import analysis
 from termweave.operators.analysis import stem_terms, tokenize
 from termweave.operators.analysis import stem_vocabulary as _stem_vocabulary
 from termweave.operators.kstem import kstem_vocabulary as _kstem_vocabulary
-from termweave.operators.postings import count_terms
 from termweave.plans import sql_parts
 from termweave.plans.common import post_terms, post_tokens, terms_stem_then_stop, terms_stop_then_stem
 from termweave.sources import feed, tables
