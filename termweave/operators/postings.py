@@ -133,7 +133,13 @@ def top_postings(counts: DataFrame, k: int = 10, term: str = "term", doc: str =
 def block_postings(counts: DataFrame, block_size: int = 1000, term: str = "term", doc: str = "doc_id") -> DataFrame:
     """Posting lists cut into blocks of ``block_size`` ranked entries:
     (term, block, n_entries, postings), so no value grows with the corpus."""
-    r = rank_postings(counts, term, doc).select(
+    return blocks_from_ranked(rank_postings(counts, term, doc), block_size, term, doc)
+
+
+def blocks_from_ranked(ranked: DataFrame, block_size: int = 1000, term: str = "term", doc: str = "doc_id") -> DataFrame:
+    """Blocks of a table that already has ``rank``; each block is one group of
+    at most ``block_size`` rows."""
+    r = ranked.select(
         F.col(term).alias("term"),
         F.floor((F.col("rank") - 1) / block_size).cast("bigint").alias("block"),
         F.col("rank"),
@@ -148,6 +154,37 @@ def block_postings(counts: DataFrame, block_size: int = 1000, term: str = "term"
     )
 
 
+def join_blocks(blocks: DataFrame, trailing: bool = False) -> DataFrame:
+    """(term, postings, n_entries) from (term, block, n_entries, postings)."""
+    g = blocks.groupBy("term").agg(
+        F.sort_array(F.collect_list(F.struct("block", "postings", "n_entries"))).alias("_b")
+    )
+    text = F.array_join(F.transform("_b", lambda x: x["postings"]), ";")
+    if trailing:
+        text = F.concat(text, F.lit(";"))
+    return g.select(
+        "term",
+        text.alias("postings"),
+        F.aggregate("_b", F.lit(0).cast("bigint"), lambda acc, x: acc + x["n_entries"]).alias("n_entries"),
+    )
+
+
+def index_text_from_blocks(
+    counts: DataFrame,
+    trailing: bool = False,
+    block_size: int = 1000,
+    term: str = "term",
+    doc: str = "doc_id",
+) -> DataFrame:
+    """The text index (term, postings, n_entries) assembled from ranked blocks.
+
+    Ranks come from the skew-safe ``rank_postings`` and each block of
+    ``block_size`` entries is rendered by its own group, so a term holding a
+    large share of all rows is sorted and rendered by many tasks; the last
+    step only joins a term's pre-rendered blocks in block order."""
+    return join_blocks(block_postings(counts, block_size, term, doc), trailing)
+
+
 def document_frequency(counts: DataFrame) -> DataFrame:
     """Per term: distinct documents ``df``, total ``cf`` and largest ``max_tf``."""
     pairs = counts.groupBy("term", "doc_id").agg(F.sum("tf").alias("tf"), F.max("tf").alias("mx"))

@@ -77,9 +77,11 @@ def malformed_index_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_index(entries: DataFrame) -> DataFrame:
     """One posting list per term from index entries of any files and runs,
-    entries of the same (term, doc_id) summed."""
+    entries of the same (term, doc_id) summed.  Saved indexes hold terms that
+    list a large share of all documents, so lists are assembled from ranked
+    blocks rather than sorted whole by one task."""
     pairs = P.sum_counts(entries.select("term", "doc_id", "tf"))
-    return P.index_text(pairs, trailing=True, with_size=True).withColumnRenamed("n_entries", "n_docs")
+    return P.index_text_from_blocks(pairs, trailing=True).withColumnRenamed("n_entries", "n_docs")
 
 
 def merge_index_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +109,7 @@ def merge_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_ranked_index(ranked: DataFrame, path: str, shards: int | None = None) -> None:
     """Save a ranked (term, doc_id, tf, rank) table as 'term TAB postings' lines."""
-    g = ranked.groupBy("term").agg(F.sort_array(F.collect_list(F.struct("rank", "doc_id", "tf"))).alias("_s"))
-    index = g.select("term", P.format_postings(F.col("_s")).alias("postings"))
+    index = P.join_blocks(P.blocks_from_ranked(ranked)).select("term", "postings")
     write_index(index, path, shards)
 
 

@@ -105,3 +105,16 @@ def test_skew_safe_ranks_over_an_input_without_fixed_order(spark):
     )
     got = sorted(r.rank for r in P.rank_postings(joined, partitions=7).collect())
     assert got == list(range(1, 4501))
+
+
+def test_block_assembled_index_equals_single_sort_index(spark):
+    import random
+
+    rng = random.Random(31)
+    rows = [("hot", str(i), rng.randint(1, 3)) for i in range(2500)]
+    rows += [(t, str(rng.randint(1, 99)), rng.randint(1, 4)) for t in ["a", "b"] for _ in range(40)]
+    pairs = P.sum_counts(_counts(spark, rows))
+    for trailing in (False, True):
+        want = {r.term: (r.postings, r.n_entries) for r in P.index_text(pairs, trailing, with_size=True).collect()}
+        got = {r.term: (r.postings, r.n_entries) for r in P.index_text_from_blocks(pairs, trailing, block_size=97).collect()}
+        assert got == want
