@@ -125,21 +125,26 @@ def _lexicon_bound(lexicon: DataFrame) -> int:
 
 def stem_terms(terms: DataFrame, lexicon: DataFrame, term: str = "term") -> DataFrame:
     """Replace each term by its stem under the lexicon-driven suffix rules."""
-    m = _checked(stem_map(lexicon), _lexicon_bound(lexicon), "stemming map")
-    joined = terms.join(m, F.col(term) == F.col("surface"), "left")
-    cols = [F.coalesce(F.col("stem"), F.col(term)).alias(term) if c == term else F.col(c) for c in terms.columns]
+    m = _private_map(lexicon)
+    joined = terms.join(m, F.col(term) == F.col("_map_surface"), "left")
+    cols = [F.coalesce(F.col("_map_stem"), F.col(term)).alias(term) if c == term else F.col(c) for c in terms.columns]
     return joined.select(*cols)
 
 
+def _private_map(lexicon: DataFrame) -> DataFrame:
+    """The stemming map under column names no caller uses, checked for broadcast."""
+    m = stem_map(lexicon).select(F.col("surface").alias("_map_surface"), F.col("stem").alias("_map_stem"))
+    return _checked(m, _lexicon_bound(lexicon), "stemming map")
+
+
 def stem_vocabulary(terms: DataFrame, lexicon: DataFrame, term: str = "term") -> DataFrame:
     """Distinct terms with their stem and whether stemming changed them."""
     vocab = terms.select(F.col(term).alias("term")).distinct()
-    m = _checked(stem_map(lexicon), _lexicon_bound(lexicon), "stemming map")
-    j = vocab.join(m, F.col("term") == F.col("surface"), "left")
+    j = vocab.join(_private_map(lexicon), F.col("term") == F.col("_map_surface"), "left")
     return j.select(
         "term",
-        F.coalesce(F.col("stem"), F.col("term")).alias("stem"),
-        F.col("stem").isNotNull().alias("changed"),
+        F.coalesce(F.col("_map_stem"), F.col("term")).alias("stem"),
+        F.col("_map_stem").isNotNull().alias("changed"),
     )
 
 

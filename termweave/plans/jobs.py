@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from termweave.operators.postings import count_terms, index_text
 from termweave.plans import sql_parts
-from termweave.plans.common import terms_stem_then_stop, terms_stop_then_stem
+from termweave.functions.fields import ID_THRESHOLD, as_long
+from termweave.functions.text import DEFAULT_STOP_WORDS
+from termweave.operators.analysis import stem_terms
+from termweave.plans.common import post_terms, terms_stem_then_stop, terms_stop_then_stem
 from termweave.session import fresh_path
 from termweave.sources import tables
 from termweave.sources import feed
@@ -145,31 +148,28 @@ def shard_index_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_from_count_lines(tables.count_lines(spark, data_dir))
 
 
-def _pairs_from_index(index: DataFrame) -> DataFrame:
-    """Split (term, postings) text back into (term, doc_id, tf) rows."""
-    pieces = F.filter(F.split("postings", ";", -1), lambda p: p != "")
-    e = index.select("term", F.explode(pieces).alias("_p"))
-    return e.select(
-        "term",
-        F.substring_index("_p", ":", 1).alias("doc_id"),
-        F.substring_index("_p", ":", -1).cast("bigint").alias("tf"),
+def variant_diff(lines: DataFrame, stop_words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(term, doc_id, tf_a, tf_b) where job A's and job B's counts differ.
+
+    Both analyses share tokens, case folding and stems, so one pass counts
+    each (stem, doc_id) twice with conditions: job A keeps a token whose
+    surface form is not a default stop word, job B one whose stem is not in
+    its list and whose document is above the id threshold."""
+    terms = post_terms(lines).withColumn("surface", F.col("term"))
+    stemmed = stem_terms(terms, lexicon)
+    stops = F.broadcast(stop_words.select(F.col("word").alias("_stop")).distinct())
+    marked = stemmed.join(stops, F.col("term") == F.col("_stop"), "left")
+    in_a = ~F.col("surface").isin(DEFAULT_STOP_WORDS)
+    in_b = F.col("_stop").isNull() & F.coalesce(as_long(F.col("doc_id")) > ID_THRESHOLD, F.lit(False))
+    g = marked.groupBy("term", "doc_id").agg(
+        F.count_if(in_a).cast("bigint").alias("tf_a"), F.count_if(in_b).cast("bigint").alias("tf_b")
     )
+    return g.where(F.col("tf_a") != F.col("tf_b"))
 
 
 def index_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """(term, doc_id, tf_a, tf_b) where job A's and job B's counts differ."""
-    lines = tables.post_lines(spark, data_dir)
-    lexicon = tables.lexicon(spark, data_dir)
-    a = count_terms(terms_stop_then_stem(lines, lexicon)).withColumnRenamed("tf", "tf_a")
-    b_counts = term_counts_from_lines(lines, _main_list(spark, data_dir), lexicon)
-    b = valid_counts(b_counts).withColumnRenamed("tf", "tf_b")
-    j = a.join(b, ["term", "doc_id"], "full_outer")
-    return j.select(
-        "term",
-        "doc_id",
-        F.coalesce("tf_a", F.lit(0)).cast("bigint").alias("tf_a"),
-        F.coalesce("tf_b", F.lit(0)).cast("bigint").alias("tf_b"),
-    ).where(F.col("tf_a") != F.col("tf_b"))
+    return variant_diff(tables.post_lines(spark, data_dir), _main_list(spark, data_dir), tables.lexicon(spark, data_dir))
 
 
 __all__ = [
