@@ -77,8 +77,9 @@ def approx_term_authors(spark: SparkSession, data_dir: str, lg_k: int = 12) -> D
     """Estimated distinct authors per term from small HyperLogLog sketches."""
     lines = tables.post_lines(spark, data_dir)
     terms = terms_stop_then_stem(lines, tables.lexicon(spark, data_dir), carry=("author_id",))
-    pairs = terms.select("term", "author_id").distinct()
-    g = pairs.groupBy("term").agg(F.hll_sketch_agg("author_id", lg_k).alias("s"))
+    # Sketches ignore repeats, so tokens go straight in; partial sketches
+    # merge on the map side before the shuffle.
+    g = terms.groupBy("term").agg(F.hll_sketch_agg("author_id", lg_k).alias("s"))
     return g.select("term", F.hll_sketch_estimate("s").cast("double").alias("est_authors"))
 
 

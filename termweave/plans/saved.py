@@ -113,10 +113,12 @@ def write_ranked_index(ranked: DataFrame, path: str, shards: int | None = None)
     write_index(index, path, shards)
 
 
-def approx_document_frequency(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct documents per term from fixed-size HyperLogLog sketches."""
+def approx_document_frequency(spark: SparkSession, data_dir: str, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct documents per term from small HyperLogLog sketches
+    (exact lists while a term has few documents, at most 2^lg_k registers)."""
     v = _valid(spark, data_dir)
-    return v.groupBy("term").agg(F.approx_count_distinct("doc_id", rsd).cast("double").alias("est_df"))
+    g = v.groupBy("term").agg(F.hll_sketch_agg("doc_id", lg_k).alias("s"))
+    return g.select("term", F.hll_sketch_estimate("s").cast("double").alias("est_df"))
 
 
 def posting_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

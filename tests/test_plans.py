@@ -3,7 +3,7 @@ shuffle, bounded broadcasts, pruned scans and pushed filters."""
 
 import pytest
 
-from termweave.plans import corpus, jobs, saved
+from termweave.plans import authors, corpus, jobs, saved, timeline
 from termweave.sources import tables
 
 
@@ -37,6 +37,6 @@ def test_filter_reaches_the_scan(spark, sf_small):
     assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name,x)]" in _plan(df)
 
 
-def test_top_k_limits_groups_before_the_shuffle(spark, sf_small):
-    plan = _plan(saved.top_postings(spark, sf_small))
-    assert "WindowGroupLimit" in plan
+@pytest.mark.parametrize("query", [saved.top_postings, authors.author_top_terms, timeline.daily_top_terms])
+def test_top_k_limits_groups_before_the_shuffle(spark, sf_small, query):
+    assert "WindowGroupLimit" in _plan(query(spark, sf_small))
