@@ -72,6 +72,14 @@ def index_text(
     return s.select(*keys, format_postings(F.col("_s"), trailing).alias("postings"), *extra)
 
 
+def sort_term_counts(counts: DataFrame, total: bool = True) -> DataFrame:
+    """Counts ordered by term, then doc_id (bytes): a total order across
+    partitions, or with ``total=False`` only within each partition."""
+    if total:
+        return counts.orderBy("term", "doc_id")
+    return counts.sortWithinPartitions("term", "doc_id")
+
+
 def posting_order(term: str = "term", doc: str = "doc_id") -> Window:
     return Window.partitionBy(term).orderBy(F.col("tf").desc(), F.col(doc).asc())
 

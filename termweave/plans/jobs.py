@@ -79,10 +79,14 @@ def staged_index(
     lines: DataFrame,
     stop_words: DataFrame | None,
     lexicon: DataFrame,
-    temp_path: str,
+    temp_path: str | None,
 ) -> DataFrame:
-    """Job B: counts saved to ``temp_path``, the index built from them only."""
-    write_term_counts(term_counts_from_lines(lines, stop_words, lexicon), temp_path)
+    """Job B: counts saved to ``temp_path``, the index built from them only;
+    without a path the two steps form one plan with no saved counts."""
+    counts = term_counts_from_lines(lines, stop_words, lexicon)
+    if temp_path is None:
+        return index_text(valid_counts(counts), trailing=True)
+    write_term_counts(counts, temp_path)
     return index_from_count_lines(tables.read_text_lines(spark, temp_path))
 
 

@@ -24,6 +24,14 @@ def parse_term_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_term_counts(spark, path: str) -> DataFrame:
+    """Saved count files (a folder or glob) as raw (term, doc_id, tf) text
+    rows, dropping lines without exactly three fields."""
+    from termweave.sources.tables import read_text_lines
+
+    return parse_term_counts(read_text_lines(spark, path))
+
+
 def valid_counts(parsed: DataFrame, doc_above: int | None = ID_THRESHOLD) -> DataFrame:
     """Keep numeric doc_id and tf that fit 64 bits, doc_id above ``doc_above``;
     ``tf`` becomes a number.  Accepts already-typed counts as well."""

@@ -82,6 +82,11 @@ def filter_authors(posts: DataFrame, above: int = ID_THRESHOLD) -> DataFrame:
     return posts.where(F.coalesce(as_long(F.col("author_id")) > above, F.lit(False)))
 
 
+def select_documents(posts: DataFrame) -> DataFrame:
+    """The indexed part of a post: (doc_id, text)."""
+    return posts.select("doc_id", "text")
+
+
 def validate_post_lines(lines: DataFrame, author_above: int | None = ID_THRESHOLD) -> DataFrame:
     """Every line with ``accepted`` and the first failed rule as ``reason``."""
     wf = _with_fields(lines, ("file_name", "byte_offset"))

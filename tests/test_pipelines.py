@@ -106,3 +106,20 @@ def test_text_jobs_read_and_write_folders(spark, scratch, sf_small):
         jobs.run_build_term_counts(spark, src, f"{scratch}/out-b1", lex_path, f"{scratch}/missing")
     assert any("default" in str(w.message) for w in caught)
     assert spark.read.text(f"{scratch}/out-b1").count() > 0
+
+
+def test_staged_index_without_saved_counts_equals_saved_route(spark, scratch):
+    lines = lines_df(spark, POSTS)
+    stops = _stops(spark, STOP_LINES)
+    direct = {r.term: r.postings for r in jobs.staged_index(spark, lines, stops, _empty_lexicon(spark), None).collect()}
+    assert direct == INDEX_B
+
+
+def test_total_tf_equals_token_count(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from termweave.plans import corpus
+
+    terms = corpus.document_terms(corpus._docs(spark, sf_small))
+    counts = count_terms(terms)
+    assert counts.agg(F.sum("tf")).first()[0] == terms.count()
