@@ -23,6 +23,7 @@ def split_fields(line: Column) -> Column:
 
 
 def field_count(fields: Column) -> Column:
+    """Number of split fields, -1 for a null line."""
     return F.coalesce(F.size(fields), F.lit(-1))
 
 

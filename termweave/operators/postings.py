@@ -81,6 +81,7 @@ def sort_term_counts(counts: DataFrame, total: bool = True) -> DataFrame:
 
 
 def posting_order(term: str = "term", doc: str = "doc_id") -> Window:
+    """Window of a term ordered tf descending, then doc_id."""
     return Window.partitionBy(term).orderBy(F.col("tf").desc(), F.col(doc).asc())
 
 

@@ -33,6 +33,7 @@ def author_activity(posts: DataFrame) -> DataFrame:
 
 
 def author_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: accepted lines, distinct doc ids and first/last creation time."""
     return author_activity(feed.accepted_posts(tables.post_lines(spark, data_dir)))
 
 

@@ -18,6 +18,7 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tokens(docs: DataFrame) -> DataFrame:
+    """Tokens of every document: (doc_id, token), case kept."""
     return tokenize(docs, text="text", keep=("doc_id",))
 
 
@@ -27,23 +28,28 @@ def document_terms(docs: DataFrame) -> DataFrame:
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per token occurrence of the documents table."""
     return document_tokens(_docs(spark, data_dir))
 
 
 def drop_default_stopwords_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased document tokens without the 33 default stop words."""
     return document_terms(_docs(spark, data_dir))
 
 
 def drop_custom_stopwords(spark: SparkSession, data_dir: str, list_name: str = "main") -> DataFrame:
+    """Lower-cased document tokens without the words of one stop list (default 'main')."""
     words = stop_list(spark, tables.stopword_lines(spark, data_dir), list_name, fallback=False)
     return drop_stopwords(lowercase(document_tokens(_docs(spark, data_dir))), words)
 
 
 def count_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sparse term-document matrix (term, doc_id, tf) of the documents."""
     return _count(document_terms(_docs(spark, data_dir)))
 
 
 def collect_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ordered posting array per term, with n_docs and cf."""
     return _collect(_count(document_terms(_docs(spark, data_dir))))
 
 
@@ -63,6 +69,7 @@ def corpus_stop_words(docs: DataFrame, min_share: float = 0.2) -> DataFrame:
 
 
 def derive_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus stop words: terms in at least a fifth of all documents."""
     return corpus_stop_words(_docs(spark, data_dir))
 
 

@@ -27,42 +27,52 @@ def _main(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines with exactly six fields, split into the post fields."""
     return feed.parse_posts(_lines(spark, data_dir))
 
 
 def validate_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed line with accepted and the first failed rule."""
     return feed.validate_post_lines(_lines(spark, data_dir))
 
 
 def rejected_lines_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected feed lines counted per file and reason."""
     return feed.rejected_lines_by_reason(_lines(spark, data_dir))
 
 
 def file_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file: lines, accepted, rejected, bytes and arrival time."""
     return feed.file_ingest_summary(_lines(spark, data_dir))
 
 
 def filter_numeric_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed posts whose doc_id and author_id are ASCII digit runs."""
     return feed.filter_numeric_ids(feed.parse_posts(_lines(spark, data_dir)))
 
 
 def filter_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed posts whose author id, as a 64-bit number, is above 100000."""
     return feed.filter_authors(feed.parse_posts(_lines(spark, data_dir)))
 
 
 def read_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of every stop-word list."""
     return _read_stopwords(tables.stopword_lines(spark, data_dir))
 
 
 def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of accepted feed lines with their position in the text."""
     return post_tokens(_lines(spark, data_dir))
 
 
 def analyze_stop_then_stem(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first job's analysis of accepted lines, one row per kept token."""
     return terms_stop_then_stem(_lines(spark, data_dir), tables.lexicon(spark, data_dir))
 
 
 def analyze_stem_then_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second job's analysis with the 'main' stop list, one row per kept token."""
     return terms_stem_then_stop(_lines(spark, data_dir), _main(spark, data_dir), tables.lexicon(spark, data_dir))
 
 

@@ -27,14 +27,17 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved count lines with three fields, as text."""
     return _parse_counts(tables.count_lines(spark, data_dir))
 
 
 def validate_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved count lines that an index build keeps, tf typed."""
     return _valid(spark, data_dir)
 
 
 def rejected_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved count lines an index build drops, with the first failed rule."""
     return _rejected(tables.count_lines(spark, data_dir))
 
 
@@ -44,34 +47,42 @@ def sort_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid saved counts per (term, doc_id) with their rank in the term."""
     return P.rank_postings(_pairs(spark, data_dir))
 
 
 def top_postings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent documents of every term in the saved counts."""
     return P.top_postings(_pairs(spark, data_dir), k)
 
 
 def block_postings(spark: SparkSession, data_dir: str, block_size: int = 1000) -> DataFrame:
+    """Saved counts as fixed-size blocks of ranked posting entries."""
     return P.block_postings(_pairs(spark, data_dir), block_size)
 
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per term of the saved counts: df, cf and max_tf."""
     return P.document_frequency(_valid(spark, data_dir))
 
 
 def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document of the saved counts: distinct terms and total tf."""
     return P.document_lengths(_valid(spark, data_dir))
 
 
 def index_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of size figures of the index the saved counts give."""
     return P.index_summary(_valid(spark, data_dir))
 
 
 def parse_index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid entries of saved index lines with their list position."""
     return _parse_index(tables.index_lines(spark, data_dir))
 
 
 def malformed_index_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of saved index lines that are not posting entries."""
     return _malformed(tables.index_lines(spark, data_dir))
 
 
@@ -85,6 +96,7 @@ def merged_index(entries: DataFrame) -> DataFrame:
 
 
 def merge_index_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One posting list per term across every saved index file and run."""
     return merged_index(_parse_index(tables.index_lines(spark, data_dir)))
 
 
@@ -103,6 +115,7 @@ def upsert_entries(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def merge_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved index entries updated by newer saved counts, ranked."""
     old = _parse_index(tables.index_lines(spark, data_dir))
     return upsert_entries(old, _valid(spark, data_dir))
 

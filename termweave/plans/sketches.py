@@ -42,5 +42,6 @@ def frequent_terms(terms: DataFrame, k: int = 100, max_items_tracked: int = 1000
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k most frequent first-job terms of the accepted posts, estimated."""
     lines = tables.post_lines(spark, data_dir)
     return frequent_terms(terms_stop_then_stem(lines, tables.lexicon(spark, data_dir)), k)

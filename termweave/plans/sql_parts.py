@@ -172,18 +172,22 @@ terms_b AS (SELECT * FROM stemmed WHERE {stop_filter})"""
 
 
 def chain_a(carry: str = "", extra: str = "") -> str:
+    """CTEs ending in ``terms_a``, the first job's analysis."""
     return post_terms_ctes(carry, extra) + "," + chain_a_part(carry, extra)
 
 
 def chain_b(carry: str = "", stops: str = "main") -> str:
+    """CTEs ending in ``terms_b``, the second job's analysis."""
     return post_terms_ctes(carry) + "," + chain_b_part(carry, stops)
 
 
 def chains_a_and_b() -> str:
+    """CTEs with both ``terms_a`` and ``terms_b``."""
     return post_terms_ctes() + "," + chain_a_part() + "," + chain_b_part()
 
 
 def created_ms_sql(doc_id: str) -> str:
+    """SQL for the creation time (ms) encoded in a post id."""
     return (
         f"CASE WHEN TRY_CAST({doc_id} AS BIGINT) > 100000 "
         f"THEN 1577836800000 + (TRY_CAST({doc_id} AS BIGINT) >> 22) END"

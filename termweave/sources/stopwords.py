@@ -35,6 +35,7 @@ def read_stopword_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def default_stop_words(spark: SparkSession) -> DataFrame:
+    """The 33 default English stop words as a ``word`` table."""
     return spark.createDataFrame([(w,) for w in DEFAULT_STOP_WORDS], "word string")
 
 

@@ -11,6 +11,7 @@ INDEX_LINES_SCHEMA = "file_name string, byte_offset bigint, line string"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of a data folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -28,26 +29,32 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines: (file_name, byte_offset, arrived_at, line)."""
     return read_table(spark, data_dir, "post_lines")
 
 
 def count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of saved term-count folders: (file_name, byte_offset, line)."""
     return read_table(spark, data_dir, "count_lines")
 
 
 def index_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of saved index folders: (file_name, byte_offset, line)."""
     return read_table(spark, data_dir, "index_lines")
 
 
 def stopword_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of stop-word files: (list_name, line_no, line)."""
     return read_table(spark, data_dir, "stopword_lines")
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headwords for stemming: (word)."""
     return read_table(spark, data_dir, "lexicon")
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents as (doc_id, text)."""
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
