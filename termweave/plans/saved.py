@@ -120,6 +120,35 @@ def merge_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_entries(old, _valid(spark, data_dir))
 
 
+# Saved index runs are folders named index-a-... (first job) or index-b-...
+# (second job).
+_RUN_KIND = r"(?:\A|/)index-([ab])-[^/]*/"
+
+
+def run_variant_diff(entries: DataFrame) -> DataFrame:
+    """(term, doc_id, tf_a, tf_b) where the saved runs of the two jobs
+    disagree: entries summed per (term, doc_id) within each kind of run, a
+    missing pair counting 0; files in neither kind of run are ignored."""
+    kind = F.regexp_extract("file_name", _RUN_KIND, 1)
+    e = entries.select("term", "doc_id", "tf", kind.alias("_kind")).where(F.col("_kind") != "")
+    g = e.groupBy("term", "doc_id").agg(
+        F.sum(F.when(F.col("_kind") == "a", F.col("tf")).otherwise(0)).cast("bigint").alias("tf_a"),
+        F.sum(F.when(F.col("_kind") == "b", F.col("tf")).otherwise(0)).cast("bigint").alias("tf_b"),
+    )
+    return g.where(F.col("tf_a") != F.col("tf_b"))
+
+
+def saved_index_run_diff_lines(lines: DataFrame) -> DataFrame:
+    """``run_variant_diff`` of saved index lines."""
+    return run_variant_diff(_parse_index(lines))
+
+
+def saved_index_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term-document pairs whose tf differs between the saved first-job and
+    second-job index runs, to audit the two variants' outputs."""
+    return saved_index_run_diff_lines(tables.index_lines(spark, data_dir))
+
+
 def write_ranked_index(ranked: DataFrame, path: str, shards: int | None = None) -> None:
     """Save a ranked (term, doc_id, tf, rank) table as 'term TAB postings' lines."""
     index = P.join_blocks(P.blocks_from_ranked(ranked)).select("term", "postings")
@@ -221,6 +250,19 @@ pairs AS (SELECT term, doc_id, sum(tf) AS tf FROM index_entries GROUP BY term, d
 SELECT term, string_agg(doc_id || ':' || tf || ';', '' ORDER BY tf DESC, doc_id) AS postings, count(*) AS n_docs
 FROM pairs GROUP BY term"""
 )
+SAVED_RUN_DIFF_SQL = (
+    _INDEX
+    + r""",
+kinds AS (
+  SELECT term, doc_id, tf, regexp_extract(file_name, '(?:^|/)index-([ab])-[^/]*/', 1) AS kind FROM index_entries
+),
+g AS (
+  SELECT term, doc_id, CAST(sum(CASE WHEN kind = 'a' THEN tf ELSE 0 END) AS BIGINT) AS tf_a,
+         CAST(sum(CASE WHEN kind = 'b' THEN tf ELSE 0 END) AS BIGINT) AS tf_b
+  FROM kinds WHERE kind <> '' GROUP BY term, doc_id
+)
+SELECT term, doc_id, tf_a, tf_b FROM g WHERE tf_a <> tf_b"""
+)
 UPSERTED_INDEX_SQL = (
     "WITH "
     + sql_parts.INDEX_CTES.strip()
