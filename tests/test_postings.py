@@ -118,3 +118,18 @@ def test_block_assembled_index_equals_single_sort_index(spark):
         want = {r.term: (r.postings, r.n_entries) for r in P.index_text(pairs, trailing, with_size=True).collect()}
         got = {r.term: (r.postings, r.n_entries) for r in P.index_text_from_blocks(pairs, trailing, block_size=97).collect()}
         assert got == want
+
+
+def test_collect_postings_equals_python_build(spark, sf_small):
+    from termweave.plans import corpus
+
+    terms = corpus.document_terms(corpus._docs(spark, sf_small)).collect()
+    counts = {}
+    for r in terms:
+        counts.setdefault(r.term, {}).setdefault(r.doc_id, 0)
+        counts[r.term][r.doc_id] += 1
+    want = {
+        t: [(d, tf) for d, tf in sorted(docs.items(), key=lambda x: (-x[1], x[0]))] for t, docs in counts.items()
+    }
+    got = {r.term: [(p.doc_id, p.tf) for p in r.postings] for r in corpus.collect_postings(spark, sf_small).collect()}
+    assert got == want
