@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import warnings
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,4 +71,5 @@ def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     n = df.count()
     if n <= max_rows:
         return F.broadcast(df)
+    warnings.warn(f"{what} has {n} rows, above the broadcast bound of {max_rows}; joining by shuffle", stacklevel=2)
     return df

@@ -39,14 +39,8 @@ def valid_counts(parsed: DataFrame, doc_above: int | None = ID_THRESHOLD) -> Dat
     cond = doc_value.isNotNull() & tf_value.isNotNull()
     if doc_above is not None:
         cond = cond & (doc_value > doc_above)
-    out = [
-        F.col("doc_id").cast("string").alias("doc_id")
-        if c == "doc_id"
-        else tf_value.alias("tf")
-        if c == "tf"
-        else F.col(c)
-        for c in parsed.columns
-    ]
+    typed = {"doc_id": F.col("doc_id").cast("string").alias("doc_id"), "tf": tf_value.alias("tf")}
+    out = [typed.get(c, F.col(c)) for c in parsed.columns]
     return parsed.where(F.coalesce(cond, F.lit(False))).select(*out)
 
 
