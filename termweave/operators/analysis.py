@@ -137,6 +137,21 @@ def _private_map(lexicon: DataFrame) -> DataFrame:
     return _checked(m, _lexicon_bound(lexicon), "stemming map")
 
 
+def stem_with_table(terms: DataFrame, stems: DataFrame, term: str = "term") -> DataFrame:
+    """Replace each term by its stem from a ready (term, stem) table, such as
+    the output of another stemmer; terms missing from it stay unchanged.
+
+    The table is as large as a vocabulary, so it is broadcast only after a
+    row-count check and otherwise joined by shuffle."""
+    m = stems.select(F.col("term").alias("_map_surface"), F.col("stem").alias("_map_stem")).where(
+        F.col("_map_stem") != F.col("_map_surface")
+    )
+    m = bounded_broadcast(m, MAX_BROADCAST_ROWS, "stem table")
+    joined = terms.join(m, F.col(term) == F.col("_map_surface"), "left")
+    cols = [F.coalesce(F.col("_map_stem"), F.col(term)).alias(term) if c == term else F.col(c) for c in terms.columns]
+    return joined.select(*cols)
+
+
 def stem_vocabulary(terms: DataFrame, lexicon: DataFrame, term: str = "term") -> DataFrame:
     """Distinct terms with their stem and whether stemming changed them."""
     vocab = terms.select(F.col(term).alias("term")).distinct()
