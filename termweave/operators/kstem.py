@@ -4,8 +4,8 @@ Krovetz's stemmer (SIGIR 1993) strips inflections step by step (plurals,
 past tense, progressive), then common derivational endings, and accepts a
 stem as soon as it is a dictionary word; when no step finds one it keeps
 the defaults of the inflectional steps (plural 's' removed, '-ied' to '-y',
-'-ed' to '-e', '-ing' removed).  The original relies on a built-in
-dictionary; here the caller's lexicon plays that part.
+'-ed' to '-e', '-ing' removed).  Krovetz's own implementation relies on
+a built-in dictionary; here the caller's lexicon plays that part.
 
 Each step's default does not depend on the dictionary, so every word the
 stemmer could look up is known in advance: the job lists them in order,
