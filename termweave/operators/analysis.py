@@ -97,20 +97,14 @@ def stem_map(lexicon: DataFrame) -> DataFrame:
     inflections that the rules map back onto lexicon words.  The map therefore
     has at most ``len(SUFFIX_RULES)`` rows per lexicon word, whatever the size
     of the corpus, and can be broadcast against any token stream."""
-    words = (
-        lexicon.select(F.col("word"))
-        .where(F.col("word").rlike(r"\A[a-z]{3,}\z"))
-        .distinct()
-    )
+    # Repeated lexicon rows need no distinct: the semi join and the final
+    # group-by per surface form absorb them without extra shuffles.
+    words = lexicon.select(F.col("word")).where(F.col("word").rlike(r"\A[a-z]{3,}\z"))
     surfaces = []
     for suffix, repl in SUFFIX_RULES:
         base = F.substring(F.col("word"), F.lit(1), F.char_length("word") - len(repl))
         surfaces.append(F.when(F.col("word").endswith(repl), F.concat(base, F.lit(suffix))))
-    forms = (
-        words.select(F.explode(F.array(*surfaces)).alias("surface"))
-        .where(F.col("surface").rlike(STEMMABLE))
-        .distinct()
-    )
+    forms = words.select(F.explode(F.array(*surfaces)).alias("surface")).where(F.col("surface").rlike(STEMMABLE))
     cands = forms.select("surface", F.explode(stem_candidates(F.col("surface"))).alias("c")).select(
         "surface", F.col("c.prio").alias("prio"), F.col("c.cand").alias("cand")
     )
