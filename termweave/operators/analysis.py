@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.text import DEFAULT_STOP_WORDS, fold_case, token_array
-from termweave.session import bounded_broadcast
+from termweave.session import bounded_broadcast, shared_dir
 
 # Most rows a stop list or stemming map may have and still be broadcast.
 MAX_BROADCAST_ROWS = 5_000_000
@@ -127,10 +127,24 @@ def stem_terms(terms: DataFrame, lexicon: DataFrame, term: str = "term") -> Data
 
 def _private_map(lexicon: DataFrame) -> DataFrame:
     """The stemming map under column names no caller uses, checked for broadcast."""
+    if "_map_surface" in lexicon.columns:  # already prepared
+        return F.broadcast(lexicon)
     m = stem_map(lexicon).select(F.col("surface").alias("_map_surface"), F.col("stem").alias("_map_stem"))
     return _checked(m, _lexicon_bound(lexicon), "stemming map")
 
 
+def prepare_lexicon(lexicon: DataFrame) -> DataFrame:
+    """Derive, size-check and store the stemming map once, for jobs that stem
+    many times with one lexicon (such as every batch of a stream).  The
+    result can be passed wherever a lexicon is expected for stemming."""
+    shared_dir(lexicon.sparkSession)
+    bound = _lexicon_bound(lexicon)
+    if bound > MAX_BROADCAST_ROWS:
+        raise ValueError(f"lexicon too large to prepare for broadcast ({bound} possible map rows)")
+    m = stem_map(lexicon).select(F.col("surface").alias("_map_surface"), F.col("stem").alias("_map_stem"))
+    return m.checkpoint(eager=True)
+
+
 def stem_with_table(terms: DataFrame, stems: DataFrame, term: str = "term") -> DataFrame:
     """Replace each term by its stem from a ready (term, stem) table, such as
     the output of another stemmer; terms missing from it stay unchanged.
