@@ -194,6 +194,35 @@ def index_text_from_blocks(
     return join_blocks(block_postings(counts, block_size, term, doc), trailing)
 
 
+# Terms with more entries than this are assembled from ranked blocks.
+HOT_TERM_ENTRIES = 200_000
+
+
+def index_text_split_hot(
+    counts: DataFrame,
+    trailing: bool = False,
+    hot_entries: int = HOT_TERM_ENTRIES,
+    term: str = "term",
+    doc: str = "doc_id",
+) -> DataFrame:
+    """The text index, with terms above ``hot_entries`` entries assembled
+    from ranked blocks and all others sorted per term in one step.
+
+    The hot terms are found by one counting pass; there are at most
+    rows / ``hot_entries`` of them, so their list is broadcast after a size
+    check.  Meant for inputs that are cheap to read twice, such as saved
+    counts."""
+    sizes = counts.groupBy(term).agg(F.count(F.lit(1)).alias("_n"))
+    hot_terms = sizes.where(F.col("_n") > hot_entries).select(term)
+    n_hot = hot_terms.count()
+    if n_hot == 0:
+        return index_text(counts, trailing, term, doc)
+    hot = F.broadcast(hot_terms) if n_hot <= 1_000_000 else hot_terms
+    cold = index_text(counts.join(hot, term, "left_anti"), trailing, term, doc)
+    hot_index = index_text_from_blocks(counts.join(hot, term, "left_semi"), trailing, term=term, doc=doc)
+    return cold.unionByName(hot_index.select(F.col("term").alias(term), "postings"))
+
+
 def document_frequency(counts: DataFrame) -> DataFrame:
     """Per term: distinct documents ``df``, total ``cf`` and largest ``max_tf``."""
     pairs = counts.groupBy("term", "doc_id").agg(F.sum("tf").alias("tf"), F.max("tf").alias("mx"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.operators.postings import count_terms, index_text
+from termweave.operators.postings import HOT_TERM_ENTRIES, count_terms, index_text, index_text_split_hot
 from termweave.plans import sql_parts
 from termweave.functions.fields import ID_THRESHOLD, as_long
 from termweave.functions.text import DEFAULT_STOP_WORDS
@@ -41,9 +41,11 @@ def term_counts_from_lines(lines: DataFrame, stop_words: DataFrame | None, lexic
     return count_terms(terms_stem_then_stop(lines, stop_words, lexicon))
 
 
-def index_from_count_lines(count_lines: DataFrame) -> DataFrame:
-    """Job B2 on saved count lines: (term, postings), each entry followed by ';'."""
-    return index_text(validate_term_counts(count_lines), trailing=True)
+def index_from_count_lines(count_lines: DataFrame, hot_entries: int = HOT_TERM_ENTRIES) -> DataFrame:
+    """Job B2 on saved count lines: (term, postings), each entry followed by ';'.
+    Terms with more than ``hot_entries`` lines are assembled from ranked
+    blocks, so no task sorts a whole very long list."""
+    return index_text_split_hot(validate_term_counts(count_lines), trailing=True, hot_entries=hot_entries)
 
 
 def run_build_index(spark: SparkSession, input_path: str, output_path: str, lexicon_path: str) -> None:

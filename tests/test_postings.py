@@ -133,3 +133,15 @@ def test_collect_postings_equals_python_build(spark, sf_small):
     }
     got = {r.term: [(p.doc_id, p.tf) for p in r.postings] for r in corpus.collect_postings(spark, sf_small).collect()}
     assert got == want
+
+
+def test_hot_terms_split_off_give_the_same_index(spark):
+    import random
+
+    rng = random.Random(41)
+    rows = [("hot", str(i), rng.randint(1, 3)) for i in range(1200)] + [("hot", "5", 1)]
+    rows += [(t, str(rng.randint(1, 50)), rng.randint(1, 4)) for t in ["a", "b", "c"] for _ in range(30)]
+    c = _counts(spark, rows)  # repeats kept, as in saved counts
+    want = {r.term: r.postings for r in P.index_text(c, trailing=True).collect()}
+    got = {r.term: r.postings for r in P.index_text_split_hot(c, trailing=True, hot_entries=100).collect()}
+    assert got == want
