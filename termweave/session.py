@@ -44,7 +44,11 @@ def shared_dir(spark: SparkSession) -> str:
     below it, because it is the one folder every executor can reach."""
     base = spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            # Named in the settings but not applied to the context yet.
+            spark.sparkContext.setCheckpointDir(configured)
+            base = spark.sparkContext.getCheckpointDir()
     if not base and spark.sparkContext.master.startswith("local"):
         # A single-machine session: its own temporary folder is shared by
         # every task, so it may stand in for the cluster's checkpoint folder.
