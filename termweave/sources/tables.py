@@ -15,15 +15,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+# Scans with at most this many splits count as small: each split is at most
+# spark.sql.files.maxPartitionBytes, so spreading them costs little.
+SPREAD_MAX_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster before heavy per-row work.
+    """Spread a small scan over the cluster before heavy per-row work.
 
-    Large inputs already arrive in many splits and are left alone; a scan with
-    fewer splits than the cluster has cores (one small row group, one file) is
-    dealt round-robin so tokenizing is not left to a single task."""
+    A scan with only a few splits (one small row group, one file) is dealt
+    round-robin so tokenizing is not left to a handful of tasks.  Large
+    inputs arrive in many splits and are never reshuffled, even on a cluster
+    with more cores than splits."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    n = df.rdd.getNumPartitions()
+    if n < cores and n <= SPREAD_MAX_SPLITS:
         return df.repartition(cores)
     return df
 

@@ -40,3 +40,13 @@ def test_filter_reaches_the_scan(spark, sf_small):
 @pytest.mark.parametrize("query", [saved.top_postings, authors.author_top_terms, timeline.daily_top_terms])
 def test_top_k_limits_groups_before_the_shuffle(spark, sf_small, query):
     assert "WindowGroupLimit" in _plan(query(spark, sf_small))
+
+
+def test_spread_only_touches_small_scans(spark):
+    from termweave.sources.tables import SPREAD_MAX_SPLITS, spread
+
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(10).coalesce(1)
+    assert spread(small).rdd.getNumPartitions() == cores
+    many = spark.range(1000).repartition(max(cores, SPREAD_MAX_SPLITS + 1))
+    assert spread(many) is many
