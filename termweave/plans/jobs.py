@@ -16,15 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.operators.postings import HOT_TERM_ENTRIES, count_terms, index_text, index_text_split_hot
-from termweave.plans import sql_parts
 from termweave.functions.fields import ID_THRESHOLD, as_long
 from termweave.functions.text import DEFAULT_STOP_WORDS
-from termweave.operators.analysis import stem_terms
+from termweave.operators.analysis import MAX_BROADCAST_ROWS, stem_terms
+from termweave.operators.postings import HOT_TERM_ENTRIES, count_terms, index_text, index_text_split_hot
+from termweave.plans import sql_parts
 from termweave.plans.common import post_terms, terms_stem_then_stop, terms_stop_then_stem
-from termweave.session import fresh_path
-from termweave.sources import tables
-from termweave.sources import feed
+from termweave.session import bounded_broadcast, fresh_path
+from termweave.sources import feed, tables
 from termweave.sources.counts import rejected_count_lines, valid_counts, validate_term_counts
 from termweave.sources.sinks import write_index, write_term_counts
 from termweave.sources.stopwords import stop_list
@@ -163,7 +162,9 @@ def variant_diff(lines: DataFrame, stop_words: DataFrame, lexicon: DataFrame) ->
     its list and whose document is above the id threshold."""
     terms = post_terms(lines).withColumn("surface", F.col("term"))
     stemmed = stem_terms(terms, lexicon)
-    stops = F.broadcast(stop_words.select(F.col("word").alias("_stop")).distinct())
+    stops = bounded_broadcast(
+        stop_words.select(F.col("word").alias("_stop")).distinct(), MAX_BROADCAST_ROWS, "stop list"
+    )
     marked = stemmed.join(stops, F.col("term") == F.col("_stop"), "left")
     in_a = ~F.col("surface").isin(DEFAULT_STOP_WORDS)
     in_b = F.col("_stop").isNull() & F.coalesce(as_long(F.col("doc_id")) > ID_THRESHOLD, F.lit(False))

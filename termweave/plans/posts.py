@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from termweave.functions.fields import created_at
 from termweave.operators import analysis
-from termweave.operators.analysis import stem_terms, tokenize
+from termweave.operators.analysis import MAX_BROADCAST_ROWS, stem_terms, tokenize
 from termweave.operators.analysis import stem_vocabulary as _stem_vocabulary
 from termweave.operators.kstem import kstem_vocabulary as _kstem_vocabulary
 from termweave.plans import sql_parts
 from termweave.plans.common import post_terms, post_tokens, terms_stem_then_stop, terms_stop_then_stem
+from termweave.session import bounded_broadcast
 from termweave.sources import feed, tables
 from termweave.sources.stopwords import read_stopwords as _read_stopwords
 from termweave.sources.stopwords import stop_list
@@ -93,7 +94,7 @@ def stopword_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     # Count each surface term once, then stem the vocabulary, not every token.
     surface = post_terms(_lines(spark, data_dir)).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     stemmed = stem_terms(surface.withColumn("surface_term", F.col("term")), lexicon)
-    small = F.broadcast(words.select("word").distinct())
+    small = bounded_broadcast(words.select("word").distinct(), MAX_BROADCAST_ROWS, "stop lists")
     n_surface = surface.join(small, F.col("term") == F.col("word")).select("word", F.col("n").alias("n_surface"))
     n_stemmed = (
         stemmed.join(small, F.col("term") == F.col("word"))
