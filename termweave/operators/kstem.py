@@ -129,7 +129,10 @@ def _with_candidates(vocab: DataFrame) -> DataFrame:
     t = F.col("term")
     start = F.struct(F.array(t).alias("c"), t.alias("w"))
     chain = _step(_step(_step(start, _plural), _past), _aspect)
-    chain = _bind(chain, lambda s: F.struct(F.concat(s["c"], F.array(*_derivational(s["w"]))).alias("c"), s["w"].alias("w")))
+    chain = _bind(
+        chain,
+        lambda s: F.struct(F.concat(s["c"], F.array(*_derivational(s["w"]))).alias("c"), s["w"].alias("w")),
+    )
     numbered = F.transform(chain["c"], lambda c, i: F.struct(i.alias("prio"), c.alias("cand")))
     kept = F.filter(numbered, lambda x: x["cand"].isNotNull() & (F.char_length(x["cand"]) >= 2))
     eligible = t.rlike(STEMMABLE)

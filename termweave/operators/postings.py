@@ -28,9 +28,8 @@ def sum_counts(counts: DataFrame, keys: tuple[str, ...] = ("term", "doc_id")) ->
 def _sorted_entries(counts: DataFrame, term, doc: str):
     """Per term, array of (neg_tf, doc_id, tf) sorted into posting order."""
     keys = [term] if isinstance(term, str) else list(term)
-    return counts.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("tf")).alias("k"), F.col(doc).alias("doc_id"), F.col("tf")))).alias("_s")
-    )
+    entry_key = F.struct((-F.col("tf")).alias("k"), F.col(doc).alias("doc_id"), F.col("tf"))
+    return counts.groupBy(*keys).agg(F.sort_array(F.collect_list(entry_key)).alias("_s"))
 
 
 def collect_postings(counts: DataFrame, term: str = "term", doc: str = "doc_id") -> DataFrame:

@@ -37,6 +37,8 @@ def terms_stop_then_stem(lines: DataFrame, lexicon: DataFrame, carry=(), extra=(
     return analyze_stop_then_stem(post_tokens(lines, carry, extra), lexicon)
 
 
-def terms_stem_then_stop(lines: DataFrame, stop_words: DataFrame | None, lexicon: DataFrame, carry=(), extra=()) -> DataFrame:
+def terms_stem_then_stop(
+    lines: DataFrame, stop_words: DataFrame | None, lexicon: DataFrame, carry=(), extra=()
+) -> DataFrame:
     """The second job's analysis: stems, then the given stop list (default if None)."""
     return analyze_stem_then_stop(post_tokens(lines, carry, extra), stop_words, lexicon)

@@ -207,7 +207,8 @@ SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL) AS
 FROM classified GROUP BY file_name"""
 )
 NUMERIC_ID_POSTS_SQL = (
-    f"SELECT * FROM ({POST_FIELDS_SQL}) WHERE regexp_full_match(doc_id, '[0-9]+') AND regexp_full_match(author_id, '[0-9]+')"
+    f"SELECT * FROM ({POST_FIELDS_SQL})"
+    " WHERE regexp_full_match(doc_id, '[0-9]+') AND regexp_full_match(author_id, '[0-9]+')"
 )
 AUTHOR_FILTERED_POSTS_SQL = (
     f"SELECT * FROM ({POST_FIELDS_SQL}) WHERE regexp_full_match(author_id, '[0-9]+')"
