@@ -1,7 +1,7 @@
 """Command-line entry, for ``spark-submit termweave/cli.py ...`` (with the
 package on the Python path) or ``python -m termweave.cli ...``:
 
-    build-index <input> <output> --lexicon L
+    build-index <input> <output> --lexicon L [--hot-entries N]
     build-term-counts <input> <output> --lexicon L [--stopwords S]
     index-from-term-counts <counts> <output>
     build-index-staged <input> <temp> <output> --lexicon L [--stopwords S]
@@ -29,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("input")
     a.add_argument("output")
     a.add_argument("--lexicon", required=True)
+    a.add_argument("--hot-entries", type=int, default=None, help="assemble terms above this many documents in blocks")
     b1 = sub.add_parser("build-term-counts", help="second job, step 1: feed lines to saved term counts")
     b1.add_argument("input")
     b1.add_argument("output")
@@ -58,7 +59,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             builder = builder.config(key, value)
         spark = builder.getOrCreate()
     if args.command == "build-index":
-        jobs.run_build_index(spark, args.input, args.output, args.lexicon)
+        jobs.run_build_index(spark, args.input, args.output, args.lexicon, args.hot_entries)
     elif args.command == "build-term-counts":
         jobs.run_build_term_counts(spark, args.input, args.output, args.lexicon, args.stopwords)
     elif args.command == "index-from-term-counts":

@@ -22,17 +22,26 @@ from termweave.operators.analysis import MAX_BROADCAST_ROWS, stem_terms
 from termweave.operators.postings import HOT_TERM_ENTRIES, count_terms, index_text, index_text_split_hot
 from termweave.plans import sql_parts
 from termweave.plans.common import post_terms, terms_stem_then_stop, terms_stop_then_stem
-from termweave.session import bounded_broadcast, fresh_path
+from termweave.session import bounded_broadcast, fresh_path, shared_dir
 from termweave.sources import feed, tables
 from termweave.sources.counts import rejected_count_lines, valid_counts, validate_term_counts
 from termweave.sources.sinks import write_index, write_term_counts
 from termweave.sources.stopwords import stop_list
 
 
-def index_from_lines(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Job A on feed lines: (term, postings) with 'doc_id:tf' joined by ';'."""
+def index_from_lines(lines: DataFrame, lexicon: DataFrame, hot_entries: int | None = None) -> DataFrame:
+    """Job A on feed lines: (term, postings) with 'doc_id:tf' joined by ';'.
+
+    With ``hot_entries`` set, the term counts are stored once (a reliable
+    checkpoint in the shared folder) so they can be read twice, and terms
+    with more documents than that are assembled from ranked blocks instead of
+    being sorted whole by one task; for corpora where a term reaches millions
+    of documents."""
     counts = count_terms(terms_stop_then_stem(lines, lexicon))
-    return index_text(counts, trailing=False)
+    if hot_entries is None:
+        return index_text(counts, trailing=False)
+    shared_dir(lines.sparkSession)
+    return index_text_split_hot(counts.checkpoint(eager=True), trailing=False, hot_entries=hot_entries)
 
 
 def term_counts_from_lines(lines: DataFrame, stop_words: DataFrame | None, lexicon: DataFrame) -> DataFrame:
@@ -47,11 +56,13 @@ def index_from_count_lines(count_lines: DataFrame, hot_entries: int = HOT_TERM_E
     return index_text_split_hot(validate_term_counts(count_lines), trailing=True, hot_entries=hot_entries)
 
 
-def run_build_index(spark: SparkSession, input_path: str, output_path: str, lexicon_path: str) -> None:
+def run_build_index(
+    spark: SparkSession, input_path: str, output_path: str, lexicon_path: str, hot_entries: int | None = None
+) -> None:
     """Job A: read feed text files, write ``term TAB postings`` lines."""
     lines = tables.read_text_lines(spark, input_path)
     lexicon = spark.read.parquet(lexicon_path)
-    write_index(index_from_lines(lines, lexicon), output_path)
+    write_index(index_from_lines(lines, lexicon, hot_entries), output_path)
 
 
 def run_build_term_counts(

@@ -123,3 +123,9 @@ def test_total_tf_equals_token_count(spark, sf_small):
     terms = corpus.document_terms(corpus._docs(spark, sf_small))
     counts = count_terms(terms)
     assert counts.agg(F.sum("tf")).first()[0] == terms.count()
+
+
+def test_first_job_with_hot_terms_split_off(spark):
+    lines = lines_df(spark, POSTS)
+    idx = jobs.index_from_lines(lines, _empty_lexicon(spark), hot_entries=1).collect()
+    assert {r.term: r.postings for r in idx} == INDEX_A
