@@ -32,9 +32,17 @@ def _sorted_entries(counts: DataFrame, term, doc: str):
     return counts.groupBy(*keys).agg(F.sort_array(F.collect_list(entry_key)).alias("_s"))
 
 
-def collect_postings(counts: DataFrame, term: str = "term", doc: str = "doc_id") -> DataFrame:
+def collect_postings(
+    counts: DataFrame, term: str = "term", doc: str = "doc_id", hot_entries: int | None = None
+) -> DataFrame:
     """One row per term: ``postings`` array<struct<doc_id, tf>> ordered by tf
-    descending then doc_id, with ``n_docs`` and ``cf``."""
+    descending then doc_id, with ``n_docs`` and ``cf``.
+
+    With ``hot_entries`` set, the counts are stored once and terms with more
+    entries than that are built from ranked blocks of 1000 sorted by many
+    tasks, then joined in block order."""
+    if hot_entries is not None:
+        return _collect_postings_split_hot(counts, term, doc, hot_entries)
     s = _sorted_entries(counts, term, doc)
     p = F.transform("_s", lambda x: F.struct(x["doc_id"].alias("doc_id"), x["tf"].alias("tf")))
     return s.select(
@@ -45,6 +53,32 @@ def collect_postings(counts: DataFrame, term: str = "term", doc: str = "doc_id")
     )
 
 
+def _collect_postings_split_hot(counts: DataFrame, term: str, doc: str, hot_entries: int) -> DataFrame:
+    shared_dir(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
+    sizes = counts.groupBy(term).agg(F.count(F.lit(1)).alias("_n"))
+    hot_terms = sizes.where(F.col("_n") > hot_entries).select(term)
+    n_hot = hot_terms.count()
+    if n_hot == 0:
+        return collect_postings(counts, term, doc)
+    hot = F.broadcast(hot_terms) if n_hot <= 1_000_000 else hot_terms
+    cold = collect_postings(counts.join(hot, term, "left_anti"), term, doc)
+    ranked = rank_postings(counts.join(hot, term, "left_semi"), term, doc)
+    blocks = ranked.groupBy(term, F.floor((F.col("rank") - 1) / 1000).alias("_block")).agg(
+        F.sort_array(F.collect_list(F.struct("rank", F.col(doc).alias("doc_id"), "tf"))).alias("_e")
+    )
+    joined = blocks.groupBy(term).agg(F.sort_array(F.collect_list(F.struct("_block", "_e"))).alias("_b"))
+    flat = F.flatten(F.transform("_b", lambda b: b["_e"]))
+    p = F.transform(flat, lambda x: F.struct(x["doc_id"].alias("doc_id"), x["tf"].alias("tf")))
+    hot_rows = joined.select(F.col(term), p.alias("postings")).select(
+        term,
+        "postings",
+        F.size("postings").cast("bigint").alias("n_docs"),
+        F.aggregate("postings", F.lit(0).cast("bigint"), lambda acc, x: acc + x["tf"]).alias("cf"),
+    )
+    return cold.unionByName(hot_rows)
+
+
 def format_postings(postings, trailing: bool = False):
     """Render a posting array as 'doc_id:tf' entries; ';' separates them, or,
     with ``trailing``, follows each of them."""

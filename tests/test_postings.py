@@ -145,3 +145,15 @@ def test_hot_terms_split_off_give_the_same_index(spark):
     want = {r.term: r.postings for r in P.index_text(c, trailing=True).collect()}
     got = {r.term: r.postings for r in P.index_text_split_hot(c, trailing=True, hot_entries=100).collect()}
     assert got == want
+
+
+def test_collect_postings_with_hot_terms_split_off(spark):
+    import random
+
+    rng = random.Random(43)
+    rows = [("hot", str(i), rng.randint(1, 3)) for i in range(2600)]
+    rows += [(t, str(rng.randint(1, 50)), rng.randint(1, 4)) for t in ["a", "b"] for _ in range(30)]
+    pairs = P.sum_counts(_counts(spark, rows))
+    want = {r.term: (r.postings, r.n_docs, r.cf) for r in P.collect_postings(pairs).collect()}
+    got = {r.term: (r.postings, r.n_docs, r.cf) for r in P.collect_postings(pairs, hot_entries=500).collect()}
+    assert got == want
