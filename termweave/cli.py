@@ -6,6 +6,7 @@ package on the Python path) or ``python -m termweave.cli ...``:
     index-from-term-counts <counts> <output>
     build-index-staged <input> <temp> <output> --lexicon L [--stopwords S]
     validate-feed <input> <clean> <quarantine>
+    quarantine-counts <counts> <quarantine>
 
 Inputs are folders (or globs) of text files; every output folder must not
 exist yet.  A stop-word path that cannot be read falls back to the 33 default
@@ -48,6 +49,9 @@ def _parser() -> argparse.ArgumentParser:
     v.add_argument("input")
     v.add_argument("clean")
     v.add_argument("quarantine")
+    q = sub.add_parser("quarantine-counts", help="saved count lines an index build would drop, with reasons")
+    q.add_argument("counts")
+    q.add_argument("quarantine")
     return p
 
 
@@ -68,6 +72,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         jobs.run_build_index_staged(spark, args.input, args.temp, args.output, args.lexicon, args.stopwords)
     elif args.command == "validate-feed":
         jobs.run_validate_feed(spark, args.input, args.clean, args.quarantine)
+    elif args.command == "quarantine-counts":
+        jobs.run_quarantine_counts(spark, args.counts, args.quarantine)
     return 0
 
 
