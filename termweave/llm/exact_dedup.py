@@ -8,8 +8,7 @@ and go through an ordinary shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweave.llm.rows import stored
@@ -66,4 +65,6 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     kept = docs.join(groups, docs["doc_id"].eqNullSafe(groups["_id"]) & (text_digest() == groups["_digest"]), "left_semi")
     repeated = docs.groupBy("doc_id").count().where("count > 1")
     # Only rows that share their doc_id can have a copy left here.
-    return kept if repeated.isEmpty() else kept.withColumn("_digest", text_digest()).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    if repeated.isEmpty():
+        return kept
+    return kept.withColumn("_digest", text_digest()).dropDuplicates(["doc_id", "_digest"]).drop("_digest")

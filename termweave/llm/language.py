@@ -67,6 +67,8 @@ class LanguageModel:
     def __init__(self, langs: list[str], lang: np.ndarray, gram: np.ndarray, n: np.ndarray):
         """Row i says that in ``langs[lang[i]]`` the four bytes ``gram[i]`` occur ``n[i]`` times."""
         self.langs = langs
+        if not langs:
+            return
         parts = [(gram >> (8 * k)) & 255 for k in range(CONTEXT, -1, -1)]
         seen = np.unique(np.concatenate([*parts, np.array([SPACE])]))
         # The last symbol stands for every byte that was never learned.
