@@ -1,10 +1,10 @@
 """Command-line entry, for ``spark-submit termweave/cli.py ...`` (with the
 package on the Python path) or ``python -m termweave.cli ...``:
 
-    build-index <input> <output> --lexicon L [--hot-entries N]
-    build-term-counts <input> <output> --lexicon L [--stopwords S]
-    index-from-term-counts <counts> <output>
-    build-index-staged <input> <temp> <output> --lexicon L [--stopwords S]
+    build-index <input> <output> (--lexicon L | --stems T) [--shards N]
+    build-term-counts <input> <output> (--lexicon L | --stems T) [--stopwords S] [--shards N]
+    index-from-term-counts <counts> <output> [--shards N]
+    build-index-staged <input> <temp> <output> (--lexicon L | --stems T) [--stopwords S] [--shards N]
     validate-feed <input> <clean> <quarantine>
     quarantine-counts <counts> <quarantine>
 
@@ -23,18 +23,23 @@ from termweave.plans import jobs
 from termweave.session import RECOMMENDED_CONF
 
 
+def _add_stemming(job: argparse.ArgumentParser) -> None:
+    source = job.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lexicon", help="Parquet table of headwords for the suffix rules")
+    source.add_argument("--stems", help="Parquet table (term, stem) of another stemmer")
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="termweave", description="Inverted-index jobs over feed text files.")
     sub = p.add_subparsers(dest="command", required=True)
     a = sub.add_parser("build-index", help="first job: feed lines to 'term TAB postings'")
     a.add_argument("input")
     a.add_argument("output")
-    a.add_argument("--lexicon", required=True)
-    a.add_argument("--hot-entries", type=int, default=None, help="assemble terms above this many documents in blocks")
+    _add_stemming(a)
     b1 = sub.add_parser("build-term-counts", help="second job, step 1: feed lines to saved term counts")
     b1.add_argument("input")
     b1.add_argument("output")
-    b1.add_argument("--lexicon", required=True)
+    _add_stemming(b1)
     b1.add_argument("--stopwords")
     b2 = sub.add_parser("index-from-term-counts", help="second job, step 2: saved counts to an index")
     b2.add_argument("counts")
@@ -43,8 +48,10 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("input")
     b.add_argument("temp")
     b.add_argument("output")
-    b.add_argument("--lexicon", required=True)
+    _add_stemming(b)
     b.add_argument("--stopwords")
+    for job in (a, b1, b2, b):
+        job.add_argument("--shards", type=int, help="number of output files, each term in one of them")
     v = sub.add_parser("validate-feed", help="split feed lines into clean posts and quarantined rejects")
     v.add_argument("input")
     v.add_argument("clean")
@@ -63,13 +70,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             builder = builder.config(key, value)
         spark = builder.getOrCreate()
     if args.command == "build-index":
-        jobs.run_build_index(spark, args.input, args.output, args.lexicon, args.hot_entries)
+        jobs.run_build_index(spark, args.input, args.output, args.lexicon, args.stems, args.shards)
     elif args.command == "build-term-counts":
-        jobs.run_build_term_counts(spark, args.input, args.output, args.lexicon, args.stopwords)
+        jobs.run_build_term_counts(spark, args.input, args.output, args.lexicon, args.stopwords, None, args.stems, args.shards)
     elif args.command == "index-from-term-counts":
-        jobs.run_index_from_term_counts(spark, args.counts, args.output)
+        jobs.run_index_from_term_counts(spark, args.counts, args.output, args.shards)
     elif args.command == "build-index-staged":
-        jobs.run_build_index_staged(spark, args.input, args.temp, args.output, args.lexicon, args.stopwords)
+        jobs.run_build_index_staged(spark, args.input, args.temp, args.output, args.lexicon, args.stopwords, None, args.stems, args.shards)
     elif args.command == "validate-feed":
         jobs.run_validate_feed(spark, args.input, args.clean, args.quarantine)
     elif args.command == "quarantine-counts":

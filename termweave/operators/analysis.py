@@ -128,7 +128,7 @@ def stem_terms(terms: DataFrame, lexicon: DataFrame, term: str = "term") -> Data
 def _private_map(lexicon: DataFrame) -> DataFrame:
     """The stemming map under column names no caller uses, checked for broadcast."""
     if "_map_surface" in lexicon.columns:  # already prepared
-        return F.broadcast(lexicon)
+        return lexicon
     m = stem_map(lexicon).select(F.col("surface").alias("_map_surface"), F.col("stem").alias("_map_stem"))
     return _checked(m, _lexicon_bound(lexicon), "stemming map")
 
@@ -138,11 +138,17 @@ def prepare_lexicon(lexicon: DataFrame) -> DataFrame:
     many times with one lexicon (such as every batch of a stream).  The
     result can be passed wherever a lexicon is expected for stemming."""
     shared_dir(lexicon.sparkSession)
-    bound = _lexicon_bound(lexicon)
-    if bound > MAX_BROADCAST_ROWS:
-        raise ValueError(f"lexicon too large to prepare for broadcast ({bound} possible map rows)")
     m = stem_map(lexicon).select(F.col("surface").alias("_map_surface"), F.col("stem").alias("_map_stem"))
-    return m.checkpoint(eager=True)
+    return bounded_broadcast(m.checkpoint(eager=True), MAX_BROADCAST_ROWS, "stemming map")
+
+
+def ready_stems(stems: DataFrame) -> DataFrame:
+    """A ready (term, stem) table in a form that can be passed wherever a
+    lexicon is expected for stemming.  Terms match exactly and once; those
+    missing from the table or with an empty stem stay unchanged."""
+    m = stems.where((F.col("stem") != F.col("term")) & (F.col("stem") != ""))
+    m = m.select(F.col("term").alias("_map_surface"), F.col("stem").alias("_map_stem"))
+    return bounded_broadcast(m, MAX_BROADCAST_ROWS, "stem table")
 
 
 def stem_with_table(terms: DataFrame, stems: DataFrame, term: str = "term") -> DataFrame:
@@ -151,13 +157,7 @@ def stem_with_table(terms: DataFrame, stems: DataFrame, term: str = "term") -> D
 
     The table is as large as a vocabulary, so it is broadcast only after a
     row-count check and otherwise joined by shuffle."""
-    m = stems.select(F.col("term").alias("_map_surface"), F.col("stem").alias("_map_stem")).where(
-        F.col("_map_stem") != F.col("_map_surface")
-    )
-    m = bounded_broadcast(m, MAX_BROADCAST_ROWS, "stem table")
-    joined = terms.join(m, F.col(term) == F.col("_map_surface"), "left")
-    cols = [F.coalesce(F.col("_map_stem"), F.col(term)).alias(term) if c == term else F.col(c) for c in terms.columns]
-    return joined.select(*cols)
+    return stem_terms(terms, ready_stems(stems), term)
 
 
 def stem_vocabulary(terms: DataFrame, lexicon: DataFrame, term: str = "term") -> DataFrame:

@@ -25,58 +25,30 @@ def sum_counts(counts: DataFrame, keys: tuple[str, ...] = ("term", "doc_id")) ->
     return counts.groupBy(*keys).agg(F.sum("tf").cast("bigint").alias("tf"))
 
 
-def _sorted_entries(counts: DataFrame, term, doc: str):
-    """Per term, array of (neg_tf, doc_id, tf) sorted into posting order."""
-    keys = [term] if isinstance(term, str) else list(term)
-    entry_key = F.struct((-F.col("tf")).alias("k"), F.col(doc).alias("doc_id"), F.col("tf"))
-    return counts.groupBy(*keys).agg(F.sort_array(F.collect_list(entry_key)).alias("_s"))
+def _ranked(counts: DataFrame, keys: list[str], doc: str) -> DataFrame:
+    """Entries (_key, doc_id, tf, rank) of every posting list; ``_key`` holds all key columns."""
+    key = F.struct(*keys).alias("_key")
+    return rank_postings(counts.select(key, F.col(doc).alias("doc_id"), "tf"), "_key")
 
 
-def collect_postings(
-    counts: DataFrame, term: str = "term", doc: str = "doc_id", hot_entries: int | None = None
-) -> DataFrame:
+def collect_postings(counts: DataFrame, term: str = "term", doc: str = "doc_id", block_size: int = 1000) -> DataFrame:
     """One row per term: ``postings`` array<struct<doc_id, tf>> ordered by tf
     descending then doc_id, with ``n_docs`` and ``cf``.
 
-    With ``hot_entries`` set, the counts are stored once and terms with more
-    entries than that are built from ranked blocks of 1000 sorted by many
-    tasks, then joined in block order."""
-    if hot_entries is not None:
-        return _collect_postings_split_hot(counts, term, doc, hot_entries)
-    s = _sorted_entries(counts, term, doc)
-    p = F.transform("_s", lambda x: F.struct(x["doc_id"].alias("doc_id"), x["tf"].alias("tf")))
-    return s.select(
-        F.col(term),
-        p.alias("postings"),
-        F.size("_s").cast("bigint").alias("n_docs"),
-        F.aggregate("_s", F.lit(0).cast("bigint"), lambda acc, x: acc + x["tf"]).alias("cf"),
+    Lists are built from ranked blocks, so many tasks sort a frequent term's
+    documents and the last step only puts its blocks in order."""
+    ranked = _ranked(counts, [term], doc)
+    blocks = ranked.groupBy("_key", F.floor((F.col("rank") - 1) / block_size).alias("_block")).agg(
+        F.sort_array(F.collect_list(F.struct("rank", "doc_id", "tf"))).alias("_e"), F.sum("tf").alias("_cf")
     )
-
-
-def _collect_postings_split_hot(counts: DataFrame, term: str, doc: str, hot_entries: int) -> DataFrame:
-    shared_dir(counts.sparkSession)
-    counts = counts.checkpoint(eager=True)
-    sizes = counts.groupBy(term).agg(F.count(F.lit(1)).alias("_n"))
-    hot_terms = sizes.where(F.col("_n") > hot_entries).select(term)
-    n_hot = hot_terms.count()
-    if n_hot == 0:
-        return collect_postings(counts, term, doc)
-    hot = F.broadcast(hot_terms) if n_hot <= 1_000_000 else hot_terms
-    cold = collect_postings(counts.join(hot, term, "left_anti"), term, doc)
-    ranked = rank_postings(counts.join(hot, term, "left_semi"), term, doc)
-    blocks = ranked.groupBy(term, F.floor((F.col("rank") - 1) / 1000).alias("_block")).agg(
-        F.sort_array(F.collect_list(F.struct("rank", F.col(doc).alias("doc_id"), "tf"))).alias("_e")
+    joined = blocks.groupBy("_key").agg(
+        F.sort_array(F.collect_list(F.struct("_block", "_e"))).alias("_b"), F.sum("_cf").cast("bigint").alias("cf")
     )
-    joined = blocks.groupBy(term).agg(F.sort_array(F.collect_list(F.struct("_block", "_e"))).alias("_b"))
     flat = F.flatten(F.transform("_b", lambda b: b["_e"]))
     p = F.transform(flat, lambda x: F.struct(x["doc_id"].alias("doc_id"), x["tf"].alias("tf")))
-    hot_rows = joined.select(F.col(term), p.alias("postings")).select(
-        term,
-        "postings",
-        F.size("postings").cast("bigint").alias("n_docs"),
-        F.aggregate("postings", F.lit(0).cast("bigint"), lambda acc, x: acc + x["tf"]).alias("cf"),
+    return joined.select("_key.*", p.alias("postings"), "cf").select(
+        term, "postings", F.size("postings").cast("bigint").alias("n_docs"), "cf"
     )
-    return cold.unionByName(hot_rows)
 
 
 def format_postings(postings, trailing: bool = False):
@@ -95,14 +67,18 @@ def index_text(
     term="term",
     doc: str = "doc_id",
     with_size: bool = False,
+    block_size: int = 1000,
 ) -> DataFrame:
     """The text index (term, postings) of a count table; ``term`` may be a
     tuple of key columns (such as day and term), ``with_size`` adds the
-    number of entries as ``n_entries``."""
+    number of entries as ``n_entries``.
+
+    Each block of ``block_size`` ranked entries is rendered by its own group, so
+    many tasks sort and render a term that lists a large share of all documents;
+    the last step only joins its rendered blocks in order."""
     keys = [term] if isinstance(term, str) else list(term)
-    s = _sorted_entries(counts, keys, doc)
-    extra = [F.size("_s").cast("bigint").alias("n_entries")] if with_size else []
-    return s.select(*keys, format_postings(F.col("_s"), trailing).alias("postings"), *extra)
+    joined = join_blocks(blocks_from_ranked(_ranked(counts, keys, doc), block_size, "_key"), trailing)
+    return joined.select("term.*", "postings", *(["n_entries"] if with_size else []))
 
 
 def sort_term_counts(counts: DataFrame, total: bool = True) -> DataFrame:
@@ -211,51 +187,6 @@ def join_blocks(blocks: DataFrame, trailing: bool = False) -> DataFrame:
     )
 
 
-def index_text_from_blocks(
-    counts: DataFrame,
-    trailing: bool = False,
-    block_size: int = 1000,
-    term: str = "term",
-    doc: str = "doc_id",
-) -> DataFrame:
-    """The text index (term, postings, n_entries) assembled from ranked blocks.
-
-    Ranks come from the skew-safe ``rank_postings`` and each block of
-    ``block_size`` entries is rendered by its own group, so a term holding a
-    large share of all rows is sorted and rendered by many tasks; the last
-    step only joins a term's pre-rendered blocks in block order."""
-    return join_blocks(block_postings(counts, block_size, term, doc), trailing)
-
-
-# Terms with more entries than this are assembled from ranked blocks.
-HOT_TERM_ENTRIES = 200_000
-
-
-def index_text_split_hot(
-    counts: DataFrame,
-    trailing: bool = False,
-    hot_entries: int = HOT_TERM_ENTRIES,
-    term: str = "term",
-    doc: str = "doc_id",
-) -> DataFrame:
-    """The text index, with terms above ``hot_entries`` entries assembled
-    from ranked blocks and all others sorted per term in one step.
-
-    The hot terms are found by one counting pass; there are at most
-    rows / ``hot_entries`` of them, so their list is broadcast after a size
-    check.  Meant for inputs that are cheap to read twice, such as saved
-    counts."""
-    sizes = counts.groupBy(term).agg(F.count(F.lit(1)).alias("_n"))
-    hot_terms = sizes.where(F.col("_n") > hot_entries).select(term)
-    n_hot = hot_terms.count()
-    if n_hot == 0:
-        return index_text(counts, trailing, term, doc)
-    hot = F.broadcast(hot_terms) if n_hot <= 1_000_000 else hot_terms
-    cold = index_text(counts.join(hot, term, "left_anti"), trailing, term, doc)
-    hot_index = index_text_from_blocks(counts.join(hot, term, "left_semi"), trailing, term=term, doc=doc)
-    return cold.unionByName(hot_index.select(F.col("term").alias(term), "postings"))
-
-
 def document_frequency(counts: DataFrame) -> DataFrame:
     """Per term: distinct documents ``df``, total ``cf`` and largest ``max_tf``."""
     pairs = counts.groupBy("term", "doc_id").agg(F.sum("tf").alias("tf"), F.max("tf").alias("mx"))

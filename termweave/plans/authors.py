@@ -74,7 +74,7 @@ def author_term_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_term_authors(spark: SparkSession, data_dir: str, lg_k: int = 12) -> DataFrame:
+def approx_term_authors(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct authors per term from small HyperLogLog sketches."""
     lines = tables.post_lines(spark, data_dir)
     terms = terms_stop_then_stem(lines, tables.lexicon(spark, data_dir), carry=("author_id",))

@@ -18,30 +18,20 @@ from pyspark.sql import functions as F
 
 from termweave.functions.fields import ID_THRESHOLD, as_long
 from termweave.functions.text import DEFAULT_STOP_WORDS
-from termweave.operators.analysis import MAX_BROADCAST_ROWS, stem_terms
-from termweave.operators.postings import HOT_TERM_ENTRIES, count_terms, index_text, index_text_split_hot
+from termweave.operators.analysis import MAX_BROADCAST_ROWS, ready_stems, stem_terms
+from termweave.operators.postings import count_terms, index_text
 from termweave.plans import sql_parts
 from termweave.plans.common import post_terms, terms_stem_then_stop, terms_stop_then_stem
-from termweave.session import bounded_broadcast, fresh_path, shared_dir
+from termweave.session import bounded_broadcast, fresh_path
 from termweave.sources import feed, tables
 from termweave.sources.counts import rejected_count_lines, valid_counts, validate_term_counts
 from termweave.sources.sinks import write_index, write_term_counts
 from termweave.sources.stopwords import stop_list
 
 
-def index_from_lines(lines: DataFrame, lexicon: DataFrame, hot_entries: int | None = None) -> DataFrame:
-    """Job A on feed lines: (term, postings) with 'doc_id:tf' joined by ';'.
-
-    With ``hot_entries`` set, the term counts are stored once (a reliable
-    checkpoint in the shared folder) so they can be read twice, and terms
-    with more documents than that are assembled from ranked blocks instead of
-    being sorted whole by one task; for corpora where a term reaches millions
-    of documents."""
-    counts = count_terms(terms_stop_then_stem(lines, lexicon))
-    if hot_entries is None:
-        return index_text(counts, trailing=False)
-    shared_dir(lines.sparkSession)
-    return index_text_split_hot(counts.checkpoint(eager=True), trailing=False, hot_entries=hot_entries)
+def index_from_lines(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Job A on feed lines: (term, postings) with 'doc_id:tf' joined by ';'."""
+    return index_text(count_terms(terms_stop_then_stem(lines, lexicon)))
 
 
 def term_counts_from_lines(lines: DataFrame, stop_words: DataFrame | None, lexicon: DataFrame) -> DataFrame:
@@ -49,41 +39,52 @@ def term_counts_from_lines(lines: DataFrame, stop_words: DataFrame | None, lexic
     return count_terms(terms_stem_then_stop(lines, stop_words, lexicon))
 
 
-def index_from_count_lines(count_lines: DataFrame, hot_entries: int = HOT_TERM_ENTRIES) -> DataFrame:
-    """Job B2 on saved count lines: (term, postings), each entry followed by ';'.
-    Terms with more than ``hot_entries`` lines are assembled from ranked
-    blocks, so no task sorts a whole very long list."""
-    return index_text_split_hot(validate_term_counts(count_lines), trailing=True, hot_entries=hot_entries)
+def index_from_count_lines(count_lines: DataFrame) -> DataFrame:
+    """Job B2 on saved count lines: (term, postings), each entry followed by ';'."""
+    return index_text(validate_term_counts(count_lines), trailing=True)
+
+
+def stemming_source(spark: SparkSession, lexicon_path: str | None, stems_path: str | None) -> DataFrame:
+    """What terms are stemmed with: a lexicon's suffix rules, or a ready (term, stem) table."""
+    return ready_stems(spark.read.parquet(stems_path)) if stems_path else spark.read.parquet(lexicon_path)
 
 
 def run_build_index(
-    spark: SparkSession, input_path: str, output_path: str, lexicon_path: str, hot_entries: int | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    lexicon_path: str | None = None,
+    stems_path: str | None = None,
+    shards: int | None = None,
 ) -> None:
-    """Job A: read feed text files, write ``term TAB postings`` lines."""
+    """Job A: read feed text files, write ``term TAB postings`` lines in ``shards`` files."""
     lines = tables.read_text_lines(spark, input_path)
-    lexicon = spark.read.parquet(lexicon_path)
-    write_index(index_from_lines(lines, lexicon, hot_entries), output_path)
+    write_index(index_from_lines(lines, stemming_source(spark, lexicon_path, stems_path)), output_path, shards)
 
 
 def run_build_term_counts(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    lexicon_path: str,
+    lexicon_path: str | None,
     stopwords_path: str | None,
     list_name: str | None = None,
+    stems_path: str | None = None,
+    shards: int | None = None,
 ) -> None:
     """Job B1: read feed text files, write sorted ``term TAB doc_id TAB tf``
     lines; an unreadable stop list falls back to the default one with a warning."""
     lines = tables.read_text_lines(spark, input_path)
     stops = stop_list(spark, stopwords_path, list_name, fallback=True)
-    counts = term_counts_from_lines(lines, stops, spark.read.parquet(lexicon_path))
-    write_term_counts(counts, output_path)
+    counts = term_counts_from_lines(lines, stops, stemming_source(spark, lexicon_path, stems_path))
+    write_term_counts(counts, output_path, shards)
 
 
-def run_index_from_term_counts(spark: SparkSession, counts_path: str, output_path: str) -> None:
+def run_index_from_term_counts(
+    spark: SparkSession, counts_path: str, output_path: str, shards: int | None = None
+) -> None:
     """Job B2: read saved count files, drop invalid lines, write the index."""
-    write_index(index_from_count_lines(tables.read_text_lines(spark, counts_path)), output_path)
+    write_index(index_from_count_lines(tables.read_text_lines(spark, counts_path)), output_path, shards)
 
 
 def staged_index(
@@ -92,13 +93,14 @@ def staged_index(
     stop_words: DataFrame | None,
     lexicon: DataFrame,
     temp_path: str | None,
+    shards: int | None = None,
 ) -> DataFrame:
     """Job B: counts saved to ``temp_path``, the index built from them only;
     without a path the two steps form one plan with no saved counts."""
     counts = term_counts_from_lines(lines, stop_words, lexicon)
     if temp_path is None:
         return index_text(valid_counts(counts), trailing=True)
-    write_term_counts(counts, temp_path)
+    write_term_counts(counts, temp_path, shards)
     return index_from_count_lines(tables.read_text_lines(spark, temp_path))
 
 
@@ -107,15 +109,17 @@ def run_build_index_staged(
     input_path: str,
     temp_path: str,
     output_path: str,
-    lexicon_path: str,
+    lexicon_path: str | None,
     stopwords_path: str | None,
     list_name: str | None = None,
+    stems_path: str | None = None,
+    shards: int | None = None,
 ) -> None:
     """Job B with folders: input, temporary counts and output."""
     lines = tables.read_text_lines(spark, input_path)
     stops = stop_list(spark, stopwords_path, list_name, fallback=True)
-    index = staged_index(spark, lines, stops, spark.read.parquet(lexicon_path), temp_path)
-    write_index(index, output_path)
+    index = staged_index(spark, lines, stops, stemming_source(spark, lexicon_path, stems_path), temp_path, shards)
+    write_index(index, output_path, shards)
 
 
 # Queries over a data folder of line tables.
@@ -159,9 +163,31 @@ def build_index_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shard_index_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index of the saved counts, as written by ``write_index`` with 8 shards."""
-    return index_from_count_lines(tables.count_lines(spark, data_dir))
+def written_index(index: DataFrame, path: str, shards: int) -> DataFrame:
+    """Write an index in exactly ``shards`` files and read its (term, postings) back."""
+    write_index(index, path, shards)
+    parts = F.split("value", "\t", 2)
+    return index.sparkSession.read.text(path).select(parts[0].alias("term"), parts[1].alias("postings"))
+
+
+def shard_index_by_term(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """The index of the saved counts, written in ``shards`` files, each term in one of them."""
+    index = index_from_count_lines(tables.count_lines(spark, data_dir))
+    return written_index(index, fresh_path(spark, "index"), shards)
+
+
+def build_index_given_stems(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Job A over post_lines with stems from a ready table, written in ``shards`` files."""
+    stems = ready_stems(tables.read_table(spark, data_dir, "stem_pairs"))
+    return written_index(index_from_lines(tables.post_lines(spark, data_dir), stems), fresh_path(spark, "index"), shards)
+
+
+def build_index_staged_given_stems(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Job B over post_lines with stems from a ready table, counts and index in ``shards`` files each."""
+    stems = ready_stems(tables.read_table(spark, data_dir, "stem_pairs"))
+    lines, stops = tables.post_lines(spark, data_dir), _main_list(spark, data_dir)
+    index = staged_index(spark, lines, stops, stems, fresh_path(spark, "term-counts"), shards)
+    return written_index(index, fresh_path(spark, "index"), shards)
 
 
 def variant_diff(lines: DataFrame, stop_words: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -192,7 +218,9 @@ def index_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = [
     "build_index",
+    "build_index_given_stems",
     "build_index_staged",
+    "build_index_staged_given_stems",
     "build_term_counts",
     "build_term_counts_default_stops",
     "index_from_count_lines",

@@ -130,16 +130,16 @@ def late_post_lines(spark: SparkSession, data_dir: str, max_delay_seconds: int =
     """Accepted lines that arrived more than a day after their post was created."""
     posts = feed.accepted_posts(_lines(spark, data_dir), extra=("arrived_at",))
     c = posts.select("file_name", "byte_offset", "doc_id", created_at(F.col("doc_id")).alias("created"), "arrived_at")
-    delay_ms = F.unix_millis("arrived_at") - F.unix_millis("created")
+    delay = F.unix_micros("arrived_at") - F.unix_micros("created")
     return c.where(
-        F.col("created").isNotNull() & F.col("arrived_at").isNotNull() & (delay_ms > max_delay_seconds * 1000)
+        F.col("created").isNotNull() & F.col("arrived_at").isNotNull() & (delay > max_delay_seconds * 1_000_000)
     ).select(
         "file_name",
         "byte_offset",
         "doc_id",
         "created",
         "arrived_at",
-        F.floor(delay_ms / 1000).cast("bigint").alias("delay_seconds"),
+        F.floor(delay / 1_000_000).cast("bigint").alias("delay_seconds"),
     )
 
 
@@ -158,7 +158,10 @@ def _version(arrived_at: str = "arrived_at"):
 
 def newest_version_counts(lines: DataFrame, stop_words: DataFrame | None, lexicon: DataFrame) -> DataFrame:
     """Second-job term counts of the newest line of each doc_id, tagged with
-    that line's version: (term, doc_id, tf, arrived_at, file_name, byte_offset)."""
+    that line's version: (term, doc_id, tf, arrived_at, file_name, byte_offset).
+
+    A document also has one row with a null term and tf 0, which tells of its
+    newest version even if no term of it is left."""
     posts = feed.accepted_posts(tables.spread(lines), extra=("arrived_at",))
     latest = posts.groupBy("doc_id").agg(
         F.max_by(F.struct("file_name", "byte_offset", "arrived_at", "text"), _version()).alias("l")
@@ -166,9 +169,11 @@ def newest_version_counts(lines: DataFrame, stop_words: DataFrame | None, lexico
     newest = latest.select("doc_id", "l.*")
     tokens = tokenize(newest, text="text", keep=("doc_id", "arrived_at", "file_name", "byte_offset"))
     terms = analysis.analyze_stem_then_stop(tokens, stop_words, lexicon)
-    return terms.groupBy("term", "doc_id", "arrived_at", "file_name", "byte_offset").agg(
+    counts = terms.groupBy("term", "doc_id", "arrived_at", "file_name", "byte_offset").agg(
         F.count(F.lit(1)).alias("tf")
     )
+    versions = newest.select("doc_id", "arrived_at", "file_name", "byte_offset", F.lit(0).cast("bigint").alias("tf"))
+    return counts.unionByName(versions.withColumn("term", F.lit(None).cast("string")))
 
 
 def replace_document_counts(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
@@ -184,7 +189,7 @@ def replace_document_counts(stored: DataFrame | None, incoming: DataFrame) -> Da
 def upsert_post_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts where only the newest version of each document counts."""
     counts = newest_version_counts(_lines(spark, data_dir), _main(spark, data_dir), tables.lexicon(spark, data_dir))
-    return counts.select("term", "doc_id", "tf")
+    return counts.where(F.col("term").isNotNull()).select("term", "doc_id", "tf")
 
 
 # Reference SQL (DuckDB) for the feed queries.

@@ -92,7 +92,7 @@ def merged_index(entries: DataFrame) -> DataFrame:
     list a large share of all documents, so lists are assembled from ranked
     blocks rather than sorted whole by one task."""
     pairs = P.sum_counts(entries.select("term", "doc_id", "tf"))
-    return P.index_text_from_blocks(pairs, trailing=True).withColumnRenamed("n_entries", "n_docs")
+    return P.index_text(pairs, trailing=True, with_size=True).withColumnRenamed("n_entries", "n_docs")
 
 
 def merge_index_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def write_ranked_index(ranked: DataFrame, path: str, shards: int | None = None)
     write_index(index, path, shards)
 
 
-def approx_document_frequency(spark: SparkSession, data_dir: str, lg_k: int = 12) -> DataFrame:
+def approx_document_frequency(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct documents per term from small HyperLogLog sketches
     (exact lists while a term has few documents, at most 2^lg_k registers)."""
     v = _valid(spark, data_dir)

@@ -125,7 +125,25 @@ def test_total_tf_equals_token_count(spark, sf_small):
     assert counts.agg(F.sum("tf")).first()[0] == terms.count()
 
 
-def test_first_job_with_hot_terms_split_off(spark):
-    lines = lines_df(spark, POSTS)
-    idx = jobs.index_from_lines(lines, _empty_lexicon(spark), hot_entries=1).collect()
-    assert {r.term: r.postings for r in idx} == INDEX_A
+def test_ready_stems_apply_once_and_exactly(spark, scratch):
+    pairs = [("ran", "run"), ("run", "go"), ("lamps", ""), ("Stone", "x")]
+    spark.createDataFrame(pairs, "term string, stem string").write.parquet(f"{scratch}/stems")
+    stems = jobs.stemming_source(spark, None, f"{scratch}/stems")
+    lines = lines_df(spark, ["200001\t500001\ta\tA\tRan run lamps stone\t-"])
+    got = {r.term: r.postings for r in jobs.index_from_lines(lines, stems).collect()}
+    assert got == {t: "200001:1" for t in ("run", "go", "lamps", "stone")}
+
+
+def test_written_index_has_the_asked_number_of_files(spark, sf_small, scratch):
+    import glob
+
+    index = jobs.index_from_term_counts(spark, sf_small)
+    back = jobs.written_index(index, f"{scratch}/index", 8)
+    assert sorted(back.collect()) == sorted(index.collect())
+    files = glob.glob(f"{scratch}/index/part-*")
+    assert len(files) == 8
+    seen = set()
+    for path in files:
+        terms = [line.split(b"\t")[0] for line in open(path, "rb")]
+        assert terms == sorted(terms) and not seen & set(terms)
+        seen |= set(terms)

@@ -107,17 +107,27 @@ def test_skew_safe_ranks_over_an_input_without_fixed_order(spark):
     assert got == list(range(1, 4501))
 
 
-def test_block_assembled_index_equals_single_sort_index(spark):
+def test_a_frequent_term_is_put_together_from_blocks(spark):
     import random
+    from collections import defaultdict
 
     rng = random.Random(31)
-    rows = [("hot", str(i), rng.randint(1, 3)) for i in range(2500)]
+    rows = [("hot", str(i), rng.randint(1, 3)) for i in range(2500)] + [("hot", "5", 1)]
     rows += [(t, str(rng.randint(1, 99)), rng.randint(1, 4)) for t in ["a", "b"] for _ in range(40)]
-    pairs = P.sum_counts(_counts(spark, rows))
-    for trailing in (False, True):
-        want = {r.term: (r.postings, r.n_entries) for r in P.index_text(pairs, trailing, with_size=True).collect()}
-        got = {r.term: (r.postings, r.n_entries) for r in P.index_text_from_blocks(pairs, trailing, block_size=97).collect()}
-        assert got == want
+    lists = defaultdict(list)
+    for term, doc, tf in rows:
+        lists[term].append((-tf, doc))
+    want = {t: ";".join(f"{doc}:{-tf}" for tf, doc in sorted(entries)) for t, entries in lists.items()}
+    counts = _counts(spark, rows)  # repeats kept, as in saved counts
+    got = {r.term: (r.postings, r.n_entries) for r in P.index_text(counts, with_size=True, block_size=97).collect()}
+    assert got == {t: (text, len(lists[t])) for t, text in want.items()}
+    arrays = {r.term: r for r in P.collect_postings(counts, block_size=97).collect()}
+    for t, row in arrays.items():
+        assert [(-p.tf, p.doc_id) for p in row.postings] == sorted(lists[t])
+        assert (row.n_docs, row.cf) == (len(lists[t]), -sum(tf for tf, _ in lists[t]))
+    # No task ranks the frequent term alone.
+    ranked = P.rank_postings(counts, partitions=8)
+    assert ranked.where("term = 'hot'").count() == 2501
 
 
 def test_collect_postings_equals_python_build(spark, sf_small):
@@ -133,27 +143,3 @@ def test_collect_postings_equals_python_build(spark, sf_small):
     }
     got = {r.term: [(p.doc_id, p.tf) for p in r.postings] for r in corpus.collect_postings(spark, sf_small).collect()}
     assert got == want
-
-
-def test_hot_terms_split_off_give_the_same_index(spark):
-    import random
-
-    rng = random.Random(41)
-    rows = [("hot", str(i), rng.randint(1, 3)) for i in range(1200)] + [("hot", "5", 1)]
-    rows += [(t, str(rng.randint(1, 50)), rng.randint(1, 4)) for t in ["a", "b", "c"] for _ in range(30)]
-    c = _counts(spark, rows)  # repeats kept, as in saved counts
-    want = {r.term: r.postings for r in P.index_text(c, trailing=True).collect()}
-    got = {r.term: r.postings for r in P.index_text_split_hot(c, trailing=True, hot_entries=100).collect()}
-    assert got == want
-
-
-def test_collect_postings_with_hot_terms_split_off(spark):
-    import random
-
-    rng = random.Random(43)
-    rows = [("hot", str(i), rng.randint(1, 3)) for i in range(2600)]
-    rows += [(t, str(rng.randint(1, 50)), rng.randint(1, 4)) for t in ["a", "b"] for _ in range(30)]
-    pairs = P.sum_counts(_counts(spark, rows))
-    want = {r.term: (r.postings, r.n_docs, r.cf) for r in P.collect_postings(pairs).collect()}
-    got = {r.term: (r.postings, r.n_docs, r.cf) for r in P.collect_postings(pairs, hot_entries=500).collect()}
-    assert got == want
