@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.operators import postings as P
+from termweave.operators.analysis import analyze_stop_then_stem, tokenize
 from termweave.plans import sql_parts
 from termweave.sources import tables
 from termweave.sources.counts import parse_term_counts as _parse_counts
@@ -51,6 +52,34 @@ def rank_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.rank_postings(_pairs(spark, data_dir))
 
 
+def hot_term_ranks(pairs: DataFrame, parts: int = 3) -> DataFrame:
+    """Ranks within the terms that at least one in ``parts`` documents of ``pairs`` (term, doc_id, tf) contains."""
+    n_docs = pairs.select("doc_id").distinct().count()
+    hot = pairs.groupBy("term").agg(F.count("*").alias("df")).where(parts * F.col("df") >= n_docs).select("term")
+    return P.rank_postings(pairs.join(hot, "term", "left_semi").select("term", "doc_id", "tf"))
+
+
+def rank_postings_hot_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document of the hottest terms of the saved counts with its rank."""
+    return hot_term_ranks(_pairs(spark, data_dir))
+
+
+def look_up(queries: DataFrame, entries: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Documents that index ``entries`` (term, doc_id, tf) list under the terms of
+    ``queries`` (query_id, query): (query_id, doc_id, n_terms, tf), tf summed over the terms."""
+    terms = analyze_stop_then_stem(tokenize(queries, text="query", keep=("query_id",)), lexicon).distinct()
+    pairs = P.sum_counts(entries.select("term", "doc_id", "tf"))
+    found = pairs.join(terms, "term").groupBy("query_id", "doc_id")
+    return found.agg(F.count("*").alias("n_terms"), F.sum("tf").cast("bigint").alias("tf"))
+
+
+def index_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the saved index finds for every search query."""
+    entries = _parse_index(tables.index_lines(spark, data_dir))
+    queries = tables.read_table(spark, data_dir, "search_queries")
+    return look_up(queries, entries, tables.lexicon(spark, data_dir))
+
+
 def top_postings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent documents of every term in the saved counts."""
     return P.top_postings(_pairs(spark, data_dir), k)
