@@ -2,6 +2,7 @@
 package on the Python path) or ``python -m termweave.cli ...``:
 
     build-index <input> <output> (--lexicon L | --stems T) [--shards N]
+    build-daily-index <input> <output> (--lexicon L | --stems T)
     build-term-counts <input> <output> (--lexicon L | --stems T) [--stopwords S] [--shards N]
     index-from-term-counts <counts> <output> [--shards N]
     build-index-staged <input> <temp> <output> (--lexicon L | --stems T) [--stopwords S] [--shards N]
@@ -36,6 +37,10 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("input")
     a.add_argument("output")
     _add_stemming(a)
+    d = sub.add_parser("build-daily-index", help="first job by creation day, a folder for each day")
+    d.add_argument("input")
+    d.add_argument("output")
+    _add_stemming(d)
     b1 = sub.add_parser("build-term-counts", help="second job, step 1: feed lines to saved term counts")
     b1.add_argument("input")
     b1.add_argument("output")
@@ -71,6 +76,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         spark = builder.getOrCreate()
     if args.command == "build-index":
         jobs.run_build_index(spark, args.input, args.output, args.lexicon, args.stems, args.shards)
+    elif args.command == "build-daily-index":
+        jobs.run_build_daily_index(spark, args.input, args.output, args.lexicon, args.stems)
     elif args.command == "build-term-counts":
         jobs.run_build_term_counts(spark, args.input, args.output, args.lexicon, args.stopwords, None, args.stems, args.shards)
     elif args.command == "index-from-term-counts":

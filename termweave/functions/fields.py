@@ -38,14 +38,16 @@ def as_long(value: Column) -> Column:
     return F.when(is_digits(value), value.try_cast("bigint"))
 
 
+def created_ms(doc_id: Column) -> Column:
+    """``created_at`` in milliseconds since 1970."""
+    v = as_long(doc_id)
+    return F.when(v > ID_THRESHOLD, F.lit(EPOCH_MS) + F.shiftright(v, TIME_SHIFT_BITS))
+
+
 def created_at(doc_id: Column) -> Column:
     """Creation time encoded in a post id, null for ids that are not digits,
     do not fit 64 bits or are at or below the legacy-id threshold."""
-    v = as_long(doc_id)
-    return F.when(
-        v > ID_THRESHOLD,
-        F.timestamp_millis(F.lit(EPOCH_MS) + F.shiftright(v, TIME_SHIFT_BITS)),
-    )
+    return F.timestamp_millis(created_ms(doc_id))
 
 
 def entry(doc_id: Column, tf: Column) -> Column:

@@ -22,10 +22,11 @@ from termweave.operators.analysis import MAX_BROADCAST_ROWS, ready_stems, stem_t
 from termweave.operators.postings import count_terms, index_text
 from termweave.plans import sql_parts
 from termweave.plans.common import post_terms, terms_stem_then_stop, terms_stop_then_stem
+from termweave.plans.timeline import index_by_day
 from termweave.session import bounded_broadcast, fresh_path
 from termweave.sources import feed, tables
 from termweave.sources.counts import rejected_count_lines, valid_counts, validate_term_counts
-from termweave.sources.sinks import write_index, write_term_counts
+from termweave.sources.sinks import read_index, write_index, write_index_by_day, write_term_counts
 from termweave.sources.stopwords import stop_list
 
 
@@ -62,6 +63,14 @@ def run_build_index(
     write_index(index_from_lines(lines, stemming_source(spark, lexicon_path, stems_path)), output_path, shards)
 
 
+def run_build_daily_index(
+    spark: SparkSession, input_path: str, output_path: str, lexicon_path: str | None = None, stems_path: str | None = None
+) -> None:
+    """Job A by creation day: ``term TAB postings`` lines in a folder for each day."""
+    lines = tables.read_text_lines(spark, input_path)
+    write_index_by_day(index_by_day(lines, stemming_source(spark, lexicon_path, stems_path)), output_path)
+
+
 def run_build_term_counts(
     spark: SparkSession,
     input_path: str,
@@ -166,8 +175,7 @@ def build_index_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def written_index(index: DataFrame, path: str, shards: int) -> DataFrame:
     """Write an index in exactly ``shards`` files and read its (term, postings) back."""
     write_index(index, path, shards)
-    parts = F.split("value", "\t", 2)
-    return index.sparkSession.read.text(path).select(parts[0].alias("term"), parts[1].alias("postings"))
+    return read_index(index.sparkSession, path)
 
 
 def shard_index_by_term(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
@@ -227,6 +235,7 @@ __all__ = [
     "index_from_lines",
     "index_from_term_counts",
     "index_variant_diff",
+    "run_build_daily_index",
     "run_build_index",
     "run_build_index_staged",
     "run_build_term_counts",

@@ -116,12 +116,16 @@ def stopword_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_doc_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document ids on two or more accepted lines, re-delivered or changed."""
     posts = feed.accepted_posts(_lines(spark, data_dir), extra=("arrived_at",))
-    g = posts.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("text").alias("n_texts"),
+    # Digests stand for the texts, so no text is shuffled or copied.
+    seen = posts.groupBy("doc_id", "file_name", F.unhex(F.sha2("text", 256)).alias("digest")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
+    )
+    g = seen.groupBy("doc_id").agg(
+        F.sum("n").alias("n_lines"),
+        F.count_distinct("digest").alias("n_texts"),
         F.count_distinct("file_name").alias("n_files"),
-        F.min("arrived_at").alias("first_arrived"),
-        F.max("arrived_at").alias("last_arrived"),
+        F.min("first").alias("first_arrived"),
+        F.max("last").alias("last_arrived"),
     )
     return g.where(F.col("n_lines") >= 2)
 

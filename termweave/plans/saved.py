@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from termweave.operators import postings as P
 from termweave.operators.analysis import analyze_stop_then_stem, tokenize
 from termweave.plans import sql_parts
+from termweave.session import fresh_path
 from termweave.sources import tables
 from termweave.sources.counts import parse_term_counts as _parse_counts
 from termweave.sources.counts import rejected_count_lines as _rejected
 from termweave.sources.counts import validate_term_counts as _validate
 from termweave.sources.index_files import malformed_index_entries as _malformed
 from termweave.sources.index_files import parse_index_lines as _parse_index
-from termweave.sources.sinks import write_index
+from termweave.sources.sinks import read_index, write_index, write_sorted_term_counts
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +44,14 @@ def rejected_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid counts in total order by term, then doc_id (bytes)."""
-    return _valid(spark, data_dir).select("term", "doc_id", "tf").orderBy("term", "doc_id")
+    """Valid counts in total order by term, then doc_id (bytes).
+
+    They are saved as text files whose names follow that order, and read back."""
+    path = fresh_path(spark, "sorted-counts")
+    write_sorted_term_counts(_valid(spark, data_dir), path)
+    saved = spark.read.text(path, lineSep="\n").select(F.split("value", "\t").alias("f"))
+    counts = saved.select(F.col("f")[0].alias("term"), F.col("f")[1].alias("doc_id"), F.col("f")[2].cast("bigint").alias("tf"))
+    return counts.orderBy("term", "doc_id")
 
 
 def rank_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +132,12 @@ def merged_index(entries: DataFrame) -> DataFrame:
 
 
 def merge_index_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One posting list per term across every saved index file and run."""
-    return merged_index(_parse_index(tables.index_lines(spark, data_dir)))
+    """One posting list per term across every saved index file and run, written
+    as a new index and read back."""
+    path = fresh_path(spark, "merged-index")
+    write_index(merged_index(_parse_index(tables.index_lines(spark, data_dir))), path)
+    n_docs = F.regexp_count("postings", F.lit(";")).cast("bigint")
+    return read_index(spark, path).select("term", "postings", n_docs.alias("n_docs"))
 
 
 def upsert_entries(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -144,9 +155,12 @@ def upsert_entries(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def merge_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved index entries updated by newer saved counts, ranked."""
+    """Saved index entries updated by newer saved counts, ranked; the updated
+    index is written too."""
     old = _parse_index(tables.index_lines(spark, data_dir))
-    return upsert_entries(old, _valid(spark, data_dir))
+    updated = upsert_entries(old, _valid(spark, data_dir))
+    write_ranked_index(updated, fresh_path(spark, "updated-index"))
+    return updated
 
 
 # Saved index runs are folders named index-a-... (first job) or index-b-...

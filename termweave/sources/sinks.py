@@ -7,7 +7,7 @@ form one sorted sequence."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -70,12 +70,28 @@ def _add_empty_shards(spark, path: str, shards: int) -> None:
 
 def write_index_by_day(index: DataFrame, path: str) -> None:
     """Save a (day, term, postings) index as text partitioned by day, so a
-    search for a date range reads only those days' folders."""
+    search for a date range reads only those days' folders.
+
+    Rows are dealt out by ranges of (day, term), so a large day is written by
+    several tasks, as several files."""
     (
-        index.repartition("day")
+        index.repartitionByRange("day", "term")
         .sortWithinPartitions("day", "term")
         .select("day", F.concat_ws("\t", "term", "postings").alias("value"))
         .write.mode("errorifexists")
         .partitionBy("day")
         .text(path)
     )
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """(term, postings) of an index that ``write_index`` saved."""
+    parts = F.split("value", "\t", 2)
+    return spark.read.text(path, lineSep="\n").select(parts[0].alias("term"), parts[1].alias("postings"))
+
+
+def read_index_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """(day, term, postings) of an index that ``write_index_by_day`` saved."""
+    day = F.regexp_extract("_metadata.file_path", r"/day=([0-9-]+)/[^/]*$", 1).cast("date")
+    parts = F.split("value", "\t", 2)
+    return spark.read.text(path, lineSep="\n").select(day.alias("day"), parts[0].alias("term"), parts[1].alias("postings"))
