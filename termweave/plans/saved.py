@@ -165,15 +165,19 @@ def merge_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Saved index runs are folders named index-a-... (first job) or index-b-...
 # (second job).
-_RUN_KIND = r"(?:\A|/)index-([ab])-[^/]*/"
+_RUN = r"(?:\A|/)(index-([ab])-[^/]*)/"
 
 
 def run_variant_diff(entries: DataFrame) -> DataFrame:
     """(term, doc_id, tf_a, tf_b) where the saved runs of the two jobs
-    disagree: entries summed per (term, doc_id) within each kind of run, a
-    missing pair counting 0; files in neither kind of run are ignored."""
-    kind = F.regexp_extract("file_name", _RUN_KIND, 1)
-    e = entries.select("term", "doc_id", "tf", kind.alias("_kind")).where(F.col("_kind") != "")
+    disagree: entries summed per (term, doc_id) within the last run of each
+    kind by name, a missing pair counting 0; files in neither kind of run are
+    ignored."""
+    run, kind = F.regexp_extract("file_name", _RUN, 1), F.regexp_extract("file_name", _RUN, 2)
+    e = entries.select("term", "doc_id", "tf", run.alias("_run"), kind.alias("_kind")).where(F.col("_kind") != "")
+    # At most one row for each of the two kinds.
+    last = e.groupBy("_kind").agg(F.max("_run").alias("_run"))
+    e = e.join(F.broadcast(last), ["_kind", "_run"], "left_semi")
     g = e.groupBy("term", "doc_id").agg(
         F.sum(F.when(F.col("_kind") == "a", F.col("tf")).otherwise(0)).cast("bigint").alias("tf_a"),
         F.sum(F.when(F.col("_kind") == "b", F.col("tf")).otherwise(0)).cast("bigint").alias("tf_b"),
@@ -297,12 +301,15 @@ SAVED_RUN_DIFF_SQL = (
     _INDEX
     + r""",
 kinds AS (
-  SELECT term, doc_id, tf, regexp_extract(file_name, '(?:^|/)index-([ab])-[^/]*/', 1) AS kind FROM index_entries
+  SELECT term, doc_id, tf, regexp_extract(file_name, '(?:^|/)(index-([ab])-[^/]*)/', 1) AS run,
+         regexp_extract(file_name, '(?:^|/)index-([ab])-[^/]*/', 1) AS kind
+  FROM index_entries
 ),
+last AS (SELECT kind, max(run) AS run FROM kinds GROUP BY kind),
 g AS (
   SELECT term, doc_id, CAST(sum(CASE WHEN kind = 'a' THEN tf ELSE 0 END) AS BIGINT) AS tf_a,
          CAST(sum(CASE WHEN kind = 'b' THEN tf ELSE 0 END) AS BIGINT) AS tf_b
-  FROM kinds WHERE kind <> '' GROUP BY term, doc_id
+  FROM kinds JOIN last USING (kind, run) WHERE kind <> '' GROUP BY term, doc_id
 )
 SELECT term, doc_id, tf_a, tf_b FROM g WHERE tf_a <> tf_b"""
 )
