@@ -10,23 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.functions.text import token_array
+from termweave.operators.analysis import analyze_stop_then_stem
 from termweave.plans.common import terms_stop_then_stem
 from termweave.sources import feed, tables
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct terms and distinct doc ids of the accepted posts."""
-    lines = tables.post_lines(spark, data_dir)
-    terms = terms_stop_then_stem(lines, tables.lexicon(spark, data_dir))
-    posts = feed.accepted_posts(lines).select("doc_id")
-    no_sketch = F.lit(None).cast("binary")
-    t = terms.agg(F.hll_sketch_agg("term", lg_k).alias("st")).select("st", no_sketch.alias("sd"))
-    d = posts.agg(F.hll_sketch_agg("doc_id", lg_k).alias("sd")).select(no_sketch.alias("st"), "sd")
-    # Two one-row sketches stacked and folded into one row.
-    both = t.unionByName(d).agg(F.max("st").alias("st"), F.max("sd").alias("sd"))
-    return both.select(
-        F.hll_sketch_estimate("st").cast("double").alias("est_terms"),
-        F.hll_sketch_estimate("sd").cast("double").alias("est_docs"),
+    """Estimated distinct terms and distinct doc ids of the accepted posts, in one pass.
+
+    A space, which no term can be, is added to each post's tokens and stands for
+    the post itself, so posts without terms count too."""
+    posts = feed.accepted_posts(tables.spread(tables.post_lines(spark, data_dir)))
+    tokens = F.concat(token_array(F.col("text")), F.array(F.lit(" ")))
+    terms = analyze_stop_then_stem(posts.select("doc_id", F.explode(tokens).alias("token")), tables.lexicon(spark, data_dir))
+    is_post = F.col("term") == " "
+    estimate = lambda value: F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
+    return terms.agg(
+        estimate(F.when(~is_post, F.col("term"))).alias("est_terms"), estimate(F.when(is_post, F.col("doc_id"))).alias("est_docs")
     )
 
 
