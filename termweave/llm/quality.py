@@ -43,14 +43,14 @@ def text_features(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
     ranked = windows.withColumn(
-        "_ranked", F.when(repeats, F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
+        "_ranked", F.when(repeats, F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
     )
     alike = lambda x, j: (x["h"] == F.get("_ranked", j + 1)["h"]) | (x["h"] == F.get("_ranked", j - 1)["h"])
     found = ranked.withColumn(
         "_starts",
         F.when(
             F.col("_ranked").isNotNull(),
-            F.array_sort(F.transform(F.filter("_ranked", lambda x, j: F.coalesce(alike(x, j), F.lit(False))), lambda x: x["i"])),
+            F.sort_array(F.transform(F.filter("_ranked", lambda x, j: F.coalesce(alike(x, j), F.lit(False))), lambda x: x["i"])),
         ),
     )
     covered = F.transform(
