@@ -1,14 +1,13 @@
-"""Lines that repeat an earlier line of the corpus, exactly or but for one edit.
-
-A line within one edit of another one has the edit in one of its two halves, and
-the other half is the same.  The half with the edit is split in two again, so
-all but a quarter of the line is the same.  Every line is therefore indexed
-under the hash of what is left without each quarter, together with its length,
-and also as lines one character shorter would be.  Lines that meet there are
-matched by the quarter left out: both must give the same string when the same
-character is taken out, or the longer one when any of its characters is.  Only
-the earliest line for each such string is looked up, never all pairs, and the
-edit distance to it is then checked."""
+"""Lines that repeat an earlier line of the corpus, exactly or but for a few edits.
+
+How many characters may differ grows with the length of the shorter line.  If k
+may, a line is cut into k + 1 segments, and at least one of them stands unchanged
+in every line within k edits, moved by no more characters than edits can lie
+before and after it.  Lines are therefore indexed under the hashes of their
+segments and of the places where those of other lines can have moved to.  Lines
+that meet there are candidates, and the edit distance of the whole lines decides.
+Most are settled by the earliest line under their key; only the others are
+compared with every earlier one there."""
 
 from __future__ import annotations
 
@@ -19,10 +18,12 @@ from termweave.llm.rows import stored
 from termweave.session import bounded_broadcast
 from termweave.sources.tables import read_table
 
-# Shorter lines only count as repeats if they are the same: one edit may change what they say.
-MIN_CHARS = 60
-QUARTERS = 4
+# Lines of so many characters may differ in one, and in one more with every fourfold length.
+# In shorter ones a single character often changes what they say.
+FIRST_EDIT = 8
 BROADCAST_KEYS = 1_000_000
+# An edit changes the counts of these letters by two in all at most, which rules out most pairs at once.
+COUNTED = "etaoinsrhdlu"
 
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
@@ -37,87 +38,82 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _part(start: Column, end: Column) -> Column:
-    return F.substring(F.col("line"), start + 1, end - start)
-
-
-def _indexed(lines: DataFrame, with_gap: bool) -> DataFrame:
-    """Long lines under the keys that lines within one edit may share.
-
-    ``gap`` is the quarter left out, ``shorter`` is true for keys of lines one
-    character shorter.  Their quarters lie one character further on after the gap."""
-    long = lines.select("place", "hash", "line", F.length("line").alias("n")).where(F.col("n") >= MIN_CHARS)
-    cut = lambda k, less: F.expr(f"cast((n - {less}) * {k} div {QUARTERS} as int)")
-    cuts = long.select("*", *[cut(k, less).alias(f"cut{less}{k}") for less in (0, 1) for k in range(QUARTERS + 1)])
-    ends = lambda k, less: (F.col(f"cut{less}{k}"), F.col(f"cut{less}{k + 1}"))
-    hashed = cuts.select(
-        "*",
-        *[F.xxhash64(_part(*ends(k, 0))).alias(f"same{k}") for k in range(QUARTERS)],
-        *[F.xxhash64(_part(*ends(k, 1))).alias(f"before{k}") for k in range(QUARTERS - 1)],
-        *[F.xxhash64(_part(*[end + 1 for end in ends(k, 1)])).alias(f"after{k}") for k in range(1, QUARTERS)],
-    )
-
-    def entry(gap: int, less: int) -> Column:
-        others = [k for k in range(QUARTERS) if k != gap]
-        rest = [f"{('before' if k < gap else 'after') if less else 'same'}{k}" for k in others]
-        key = F.xxhash64(F.col("n") - less, F.lit(gap), *rest).alias("key")
-        start, end = ends(gap, less)
-        return F.struct(key, _part(start, end + less).alias("gap"), F.lit(bool(less)).alias("shorter")) if with_gap else F.struct(key)
-
-    entries = F.array(*[entry(gap, less) for gap in range(QUARTERS) for less in (0, 1)])
-    return hashed.select("place", "hash", F.inline(entries))
-
-
-def _narrowed(suspects: DataFrame) -> DataFrame:
-    """``suspects`` with a quarter of each gap left out in turn and the rest added to the key."""
-    less = F.col("shorter").cast("int")
-    cut = lambda k: F.floor((F.length("gap") - less) * k / QUARTERS).cast("int")
-    gap = lambda start, length: F.substring(F.col("gap"), start + 1, length)
-
-    def entry(k: Column) -> Column:
-        start, end = cut(k), cut(k + 1) + less
-        rest = F.xxhash64("key", k, gap(F.lit(0), start), gap(end, F.length("gap")))
-        return F.struct(rest.alias("key"), gap(start, end - start).alias("gap"))
-
-    parts = F.transform(F.sequence(F.lit(0), F.lit(QUARTERS - 1)), entry)
-    return suspects.select("hash", "shorter", "place", F.inline(parts))
-
-
-def near_repeats(lines: DataFrame) -> DataFrame:
-    """The earliest other line within one edit of a line, where there is one: (hash, earliest)."""
-    shared = _indexed(lines, with_gap=False).groupBy("key").agg(F.min("hash.a").alias("low"), F.max("hash.a").alias("high")).where("low <> high").select("key")
-    suspects = _indexed(lines, with_gap=True).join(bounded_broadcast(stored(shared), BROADCAST_KEYS, "keys shared by long lines"), "key")
-    suspects = suspects.groupBy("key", "hash", "gap", "shorter").agg(F.min("place").alias("place"))
-    # The work below grows with the square of the gap, so that is made shorter first.
-    suspects = _narrowed(_narrowed(suspects))
-    without = lambda i: F.concat(F.substring(F.col("gap"), F.lit(1), i - 1), F.substring(F.col("gap"), i + 1, F.length("gap")))
-    every = F.when(F.length("gap") > 0, F.sequence(F.lit(1), F.length("gap"))).otherwise(F.array().cast("array<int>"))
-    # Lines of one length must agree without the same character, others when the longer one has lost any.
-    as_longer = F.transform(every, lambda i: F.struct(F.lit("longer").alias("as"), F.lit("shorter").alias("other"), F.xxhash64(without(i)).alias("string")))
-    as_shorter = F.array(F.struct(F.lit("shorter").alias("as"), F.lit("longer").alias("other"), F.xxhash64("gap").alias("string")))
-    as_equal = F.transform(every, lambda i: F.struct(F.lit("equal").alias("as"), F.lit("equal").alias("other"), F.xxhash64(i, without(i)).alias("string")))
-    variants = F.when(F.col("shorter"), F.array_distinct(as_longer)).otherwise(F.concat(as_equal, as_shorter))
-    members = suspects.select("key", "hash", "gap", "place", F.inline(variants))
-    first = members.groupBy("key", "string", F.col("as").alias("other")).agg(F.min(F.struct("place", "gap")).alias("first"))
-    return (
-        members.join(first, ["key", "string", "other"])
-        .where((F.col("first.place") < F.col("place")) & (F.levenshtein("gap", "first.gap", 1) >= 0))
-        .groupBy("hash")
-        .agg(F.min("first.place").alias("earliest"))
-    )
-
-
-def first_lines(docs: DataFrame) -> DataFrame:
+def allowed_edits(n: Column, first_edit: int = FIRST_EDIT) -> Column:
+    """Edits within which a line of ``n`` characters and a longer one are repeats."""
+    # Half a unit more keeps exact powers clear of rounding.
+    return F.floor(F.log2(F.floor(n / first_edit) + 0.5) / 2).cast("int") + 1
+
+
+def _close(a: str, b: str, first_edit: int) -> Column:
+    """Whether two whole lines are within the edits allowed."""
+    edits = allowed_edits(F.least(F.length(a), F.length(b)), first_edit)
+    return F.call_function("levenshtein", F.col(a), F.col(b), edits) >= 0
+
+
+def _indexed(lines: DataFrame, first_edit: int) -> DataFrame:
+    """``lines`` under every key that they may share with a line close to them.
+
+    Segments are measured on a length rounded down, so that most lines of similar
+    length are cut alike; a line near the lower end of its range is also cut as
+    the lines below it are.  Segments of the first half are placed from the start
+    of the line, the others from its end."""
+    n, k = F.col("_n"), F.col("_k")
+    long = lines.withColumn("_n", F.length("line")).where(n >= first_edit)
+    lengths = F.array(n, F.greatest(n - allowed_edits(n, first_edit), F.lit(first_edit)))
+    lengths = long.withColumn("_length", F.explode(lengths)).withColumn("_k", allowed_edits(F.col("_length"), first_edit))
+    least = f"shiftleft({first_edit}, 2 * _k - 2)"
+    cut = F.expr(f"_length - (_length - {least}) % greatest(1, shiftright({least}, 2))")
+    # The second length only counts where it is cut in another way.
+    cuts = lengths.withColumn("_cut", cut).where((F.col("_length") == n) | (F.col("_cut") + F.expr(f"greatest(1, shiftright({least}, 2))") <= n))
+    segments = cuts.withColumn("_i", F.explode(F.sequence(F.lit(0), k)))
+    moves = F.least(F.col("_i"), k - F.col("_i"))
+    moved = segments.withColumn("_move", F.explode(F.sequence(-moves, moves)))
+    width = F.expr("cast(_cut div (_k + 1) as int)")
+    start = F.when(2 * F.col("_i") <= k, F.col("_i") * width).otherwise(n - (k + 1 - F.col("_i")) * width) + F.col("_move")
+    key = F.xxhash64("_cut", "_i", F.substring(F.col("line"), start + 1, width))
+    return moved.select(key.alias("key"), *lines.columns)
+
+
+def near_repeats(lines: DataFrame, first_edit: int = FIRST_EDIT) -> DataFrame:
+    """Hashes of the lines that are close to another line which comes first."""
+    keys = _indexed(lines.select("hash", "line"), first_edit).groupBy("key").agg(F.min("hash.a").alias("low"), F.max("hash.a").alias("high"))
+    shared = bounded_broadcast(stored(keys.where("low <> high").select("key")), BROADCAST_KEYS, "keys shared by lines")
+    letters = [(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit("")))).alias(c) for c in COUNTED]
+    counts = F.struct(F.length("line").alias("length"), *letters).alias("counts")
+    members = _indexed(lines, first_edit).join(shared, "key").select("key", "hash", "place", counts)
+    members = stored(members.groupBy("key", "hash", "counts").agg(F.min("place").alias("place")))
+    texts = lines.join(members.select("hash").distinct(), "hash", "left_semi").select("hash", "line")
+    texts = stored(texts.distinct())
+
+    apart = sum((F.abs(F.col("counts")[c] - F.col("other.counts")[c]) for c in COUNTED), F.lit(0))
+    alike = (F.col("other.place") < F.col("place")) & (apart <= 2 * allowed_edits(F.col("counts")["length"], first_edit))
+
+    def repeats(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        pairs = later.join(earlier, "key").where(alike).select("hash", F.col("other.hash").alias("other_hash")).distinct()
+        others = texts.select(F.col("hash").alias("other_hash"), F.col("line").alias("other_line"))
+        lines_of = pairs.join(texts, "hash").join(others, "other_hash")
+        return lines_of.where(_close("line", "other_line", first_edit)).select("hash").distinct()
+
+    other = F.struct("place", "hash", "counts")
+    settled = stored(repeats(members, members.groupBy("key").agg(F.min(other).alias("other"))))
+    left = members.join(settled, "hash", "left_anti")
+    return settled.union(repeats(left, members.select("key", other.alias("other"))))
+
+
+def first_lines(docs: DataFrame, first_edit: int = FIRST_EDIT) -> DataFrame:
     """Lines of each row of ``docs`` (doc_id, text) that repeat no earlier one: (doc_id, n_lines, n_repeats, kept_lines).
 
     Lines are ordered by doc_id and place; ``kept_lines`` are places from 0, and
     ``n_lines`` counts the lines with a word, the only ones looked at.  A line
-    within one edit of an earlier one is a repeat even if that one is a repeat
-    itself.  Rows that share a doc_id are taken as one document."""
+    close to an earlier one is a repeat even if that one is a repeat itself.
+    Lines of ``first_edit`` characters, four at least, may differ in one, and in
+    one more with every fourfold length.  Rows that share a doc_id are taken as
+    one document."""
+    if first_edit < 4:
+        raise ValueError("first_edit must be 4 or more")
     lines = _lines(docs)
     firsts = lines.groupBy("hash").agg(F.min("place").alias("place"), F.count("*").alias("n"))
-    near = near_repeats(lines)
-    kept = firsts.join(near, "hash", "left").where("earliest is null or earliest >= place")
+    kept = firsts.join(near_repeats(lines, first_edit), "hash", "left_anti")
     by_document = kept.groupBy(F.col("place.doc_id").alias("_id")).agg(F.array_sort(F.collect_set("place.line_no")).alias("kept_lines"))
     n_lines = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(HAS_WORD)))
     counted = docs.select("doc_id", n_lines.alias("n_lines"))
@@ -127,9 +123,9 @@ def first_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, first_edit: int = FIRST_EDIT) -> DataFrame:
     """``docs`` with repeated lines taken out of its texts; lines without a word stay."""
-    found = first_lines(docs).select(F.col("doc_id").alias("_id"), F.col("kept_lines").alias("_kept")).dropDuplicates(["_id"])
+    found = first_lines(docs, first_edit).select(F.col("doc_id").alias("_id"), F.col("kept_lines").alias("_kept")).dropDuplicates(["_id"])
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~line.rlike(HAS_WORD) | F.array_contains("_kept", i))
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left")
     return joined.select(*[(F.array_join(kept, "\n") if c == "text" else docs[c]).alias(c) for c in docs.columns])

@@ -105,24 +105,28 @@ def test_near_copies_of_odd_documents(spark):
     assert simhash.drop_near_copies(docs.where("false")).isEmpty()
 
 
-def within_one_edit(a, b):
-    if a == b:
-        return True
-    if min(len(a), len(b)) < line_dedup.MIN_CHARS or abs(len(a) - len(b)) > 1:
-        return False
-    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    return a[i + 1 :] == b[i + 1 :] or a[i + 1 :] == b[i:] or a[i:] == b[i + 1 :]
+def close(a, b, first_edit=8):
+    """Whether two lines are the same or within the edits allowed, by the whole distance table."""
+    edits, length = 0, first_edit
+    while length <= min(len(a), len(b)):
+        edits, length = edits + 1, 4 * length
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1] <= edits
 
 
 def test_repeated_lines_equal_all_pairs(spark):
     rng = random.Random(1)
-    lines = ["".join(rng.choices("abcdefgh ij", k=n)) + "z" for n in (58, 59, 60, 63, 80, 200)]
+    lines = ["".join(rng.choices("abcdefgh ij", k=n)) + "z" for n in (6, 7, 8, 12, 30, 33, 63, 126, 130, 200)]
     rows = []
     for doc_id in range(40):
         text = []
         for _ in range(rng.randint(0, 5)):
             line = list(rng.choice(lines))
-            for _ in range(rng.choice([0, 1, 1, 2])):
+            for _ in range(rng.choice([0, 1, 1, 2, 3])):
                 at = rng.randrange(len(line))
                 line[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "é"])
             text.append(rng.choice(["".join(line), "".join(line), "short", " "]))
@@ -133,7 +137,7 @@ def test_repeated_lines_equal_all_pairs(spark):
         for place, line in enumerate((text or "").split("\n")):
             if line.strip():
                 places.append(place)
-                if not any(within_one_edit(line, other) for other in seen):
+                if not any(close(line, other) for other in seen):
                     kept.append(place)
                 seen.append(line)
         want[doc_id] = (len(places), len(places) - len(kept), kept)
@@ -143,6 +147,24 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert dict(map(tuple, line_dedup.drop_repeated_lines(docs).collect())) == texts
 
 
+def test_lines_that_differ_in_a_few_characters_repeat(spark):
+    notice = "Copyright {} Example Press. All rights reserved."
+    texts = [notice.format(2019), notice.format(2021), notice.format(1987), "Page 12 of 90", "Page 13 of 90", "cat", "car"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    repeats = lambda **options: [r.doc_id for r in line_dedup.first_lines(docs, **options).orderBy("doc_id").collect() if r.n_repeats]
+    assert repeats() == [1, 4]
+    assert repeats(first_edit=100) == []
+
+
+def test_lines_under_one_key_are_compared_whole(spark, monkeypatch):
+    """With every line under the same key, only the distance of whole lines tells them apart."""
+    indexed = lambda lines, first_edit: lines.select(F.lit(1).cast("long").alias("key"), *lines.columns)
+    monkeypatch.setattr(line_dedup, "_indexed", indexed)
+    texts = ["a line of some words", "other words, same end", "a line of some wards", "other words, some end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.first_lines(docs).collect() if r.n_repeats} == {2, 3}
+
+
 def test_repeated_lines_of_odd_documents(spark):
     docs = odd_documents(spark, [(90, prose(1, "de"), "de")])
     rows = {r.doc_id: r for r in line_dedup.first_lines(docs).collect()}
