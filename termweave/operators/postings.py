@@ -8,6 +8,8 @@ text ids by bytes)."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,29 +27,38 @@ def sum_counts(counts: DataFrame, keys: tuple[str, ...] = ("term", "doc_id")) ->
     return counts.groupBy(*keys).agg(F.sum("tf").cast("bigint").alias("tf"))
 
 
-def _ranked(counts: DataFrame, keys: list[str], doc: str) -> DataFrame:
-    """Entries (_key, doc_id, tf, rank) of every posting list; ``_key`` holds all key columns."""
-    key = F.struct(*keys).alias("_key")
-    return rank_postings(counts.select(key, F.col(doc).alias("doc_id"), "tf"), "_key")
+def _slices(counts: DataFrame, keys: list[str], doc: str, partitions: int | None) -> DataFrame:
+    """Ordered slices of every posting list: (*keys, _range, _slice), where
+    ``_slice`` is an array<struct<neg_tf, doc_id>> and the slices of a list
+    follow each other by ``_range``.
+
+    Entries are dealt out by ranges of (keys, tf descending, doc_id), so the
+    documents of a frequent term are sorted by many tasks, each its own slice."""
+    n = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = counts.select(*keys, (-F.col("tf")).alias("neg_tf"), F.col(doc).alias("doc_id"))
+    ranged = rows.repartitionByRange(n, *keys, "neg_tf", "doc_id").withColumn("_range", F.spark_partition_id())
+    return ranged.groupBy(*keys, "_range").agg(
+        F.sort_array(F.collect_list(F.struct("neg_tf", "doc_id"))).alias("_slice")
+    )
 
 
-def collect_postings(counts: DataFrame, term: str = "term", doc: str = "doc_id", block_size: int = 1000) -> DataFrame:
+def collect_postings(counts: DataFrame, term: str = "term", doc: str = "doc_id", partitions: int | None = None) -> DataFrame:
     """One row per term: ``postings`` array<struct<doc_id, tf>> ordered by tf
     descending then doc_id, with ``n_docs`` and ``cf``.
 
-    Lists are built from ranked blocks, so many tasks sort a frequent term's
-    documents and the last step only puts its blocks in order."""
-    ranked = _ranked(counts, [term], doc)
-    blocks = ranked.groupBy("_key", F.floor((F.col("rank") - 1) / block_size).alias("_block")).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "doc_id", "tf"))).alias("_e"), F.sum("tf").alias("_cf")
+    Lists are put together from ordered slices (see ``_slices``)."""
+    joined = _slices(counts, [term], doc, partitions).groupBy(term).agg(
+        F.sort_array(F.collect_list(F.struct("_range", "_slice"))).alias("_s")
     )
-    joined = blocks.groupBy("_key").agg(
-        F.sort_array(F.collect_list(F.struct("_block", "_e"))).alias("_b"), F.sum("_cf").cast("bigint").alias("cf")
+    entries = F.transform(
+        F.flatten(F.transform("_s", lambda s: s["_slice"])),
+        lambda x: F.struct(x["doc_id"].alias("doc_id"), (-x["neg_tf"]).alias("tf")),
     )
-    flat = F.flatten(F.transform("_b", lambda b: b["_e"]))
-    p = F.transform(flat, lambda x: F.struct(x["doc_id"].alias("doc_id"), x["tf"].alias("tf")))
-    return joined.select("_key.*", p.alias("postings"), "cf").select(
-        term, "postings", F.size("postings").cast("bigint").alias("n_docs"), "cf"
+    return joined.select(term, entries.alias("postings")).select(
+        term,
+        "postings",
+        F.size("postings").cast("bigint").alias("n_docs"),
+        F.aggregate("postings", F.lit(0).cast("bigint"), lambda total, x: total + x["tf"]).alias("cf"),
     )
 
 
@@ -67,18 +78,20 @@ def index_text(
     term="term",
     doc: str = "doc_id",
     with_size: bool = False,
-    block_size: int = 1000,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The text index (term, postings) of a count table; ``term`` may be a
     tuple of key columns (such as day and term), ``with_size`` adds the
     number of entries as ``n_entries``.
 
-    Each block of ``block_size`` ranked entries is rendered by its own group, so
-    many tasks sort and render a term that lists a large share of all documents;
-    the last step only joins its rendered blocks in order."""
+    Many tasks sort and render the entries of a term that lists a large share of
+    all documents; the last step only joins its rendered slices in order."""
     keys = [term] if isinstance(term, str) else list(term)
-    joined = join_blocks(blocks_from_ranked(_ranked(counts, keys, doc), block_size, "_key"), trailing)
-    return joined.select("term.*", "postings", *(["n_entries"] if with_size else []))
+    text = F.array_join(F.transform("_slice", lambda x: entry(x["doc_id"], -x["neg_tf"])), ";")
+    blocks = _slices(counts, keys, doc, partitions).select(
+        *keys, F.col("_range").alias("block"), F.size("_slice").cast("bigint").alias("n_entries"), text.alias("postings")
+    )
+    return join_blocks(blocks, trailing, keys).select(*keys, "postings", *(["n_entries"] if with_size else []))
 
 
 def sort_term_counts(counts: DataFrame, total: bool = True) -> DataFrame:
@@ -172,16 +185,17 @@ def blocks_from_ranked(ranked: DataFrame, block_size: int = 1000, term: str = "t
     )
 
 
-def join_blocks(blocks: DataFrame, trailing: bool = False) -> DataFrame:
-    """(term, postings, n_entries) from (term, block, n_entries, postings)."""
-    g = blocks.groupBy("term").agg(
+def join_blocks(blocks: DataFrame, trailing: bool = False, keys: Sequence[str] = ("term",)) -> DataFrame:
+    """(term, postings, n_entries) from (term, block, n_entries, postings);
+    ``keys`` names the columns that tell lists apart."""
+    g = blocks.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("block", "postings", "n_entries"))).alias("_b")
     )
     text = F.array_join(F.transform("_b", lambda x: x["postings"]), ";")
     if trailing:
         text = F.concat(text, F.lit(";"))
     return g.select(
-        "term",
+        *keys,
         text.alias("postings"),
         F.aggregate("_b", F.lit(0).cast("bigint"), lambda acc, x: acc + x["n_entries"]).alias("n_entries"),
     )

@@ -107,7 +107,7 @@ def test_skew_safe_ranks_over_an_input_without_fixed_order(spark):
     assert got == list(range(1, 4501))
 
 
-def test_a_frequent_term_is_put_together_from_blocks(spark):
+def test_a_frequent_term_is_put_together_from_slices(spark):
     import random
     from collections import defaultdict
 
@@ -119,9 +119,9 @@ def test_a_frequent_term_is_put_together_from_blocks(spark):
         lists[term].append((-tf, doc))
     want = {t: ";".join(f"{doc}:{-tf}" for tf, doc in sorted(entries)) for t, entries in lists.items()}
     counts = _counts(spark, rows)  # repeats kept, as in saved counts
-    got = {r.term: (r.postings, r.n_entries) for r in P.index_text(counts, with_size=True, block_size=97).collect()}
+    got = {r.term: (r.postings, r.n_entries) for r in P.index_text(counts, with_size=True, partitions=9).collect()}
     assert got == {t: (text, len(lists[t])) for t, text in want.items()}
-    arrays = {r.term: r for r in P.collect_postings(counts, block_size=97).collect()}
+    arrays = {r.term: r for r in P.collect_postings(counts, partitions=9).collect()}
     for t, row in arrays.items():
         assert [(-p.tf, p.doc_id) for p in row.postings] == sorted(lists[t])
         assert (row.n_docs, row.cf) == (len(lists[t]), -sum(tf for tf, _ in lists[t]))
