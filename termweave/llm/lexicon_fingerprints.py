@@ -28,69 +28,37 @@ _BETWEEN_WORDS = r"[\x00-/:-@\[-`{-\x7F]+"
 
 
 def word_hashes(text: Column) -> Column:
-    """64-bit hashes of the distinct words of a text, in lower case; none for null."""
+    """Even 64-bit hashes of the distinct words of a text, in lower case; none for null."""
     words = F.array_remove(F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), _BETWEEN_WORDS)), "")
-    return F.transform(words, lambda word: F.xxhash64(word))
+    return F.transform(words, lambda word: F.xxhash64(word).bitwiseAND(-2))
 
 
-def middle_words(docs: DataFrame, band: tuple[float, float] = BAND, most: int = LEXICON) -> list[int]:
-    """Hashes of the words of ``docs`` (text) within the band, at most ``most``."""
+def middle_words(docs: DataFrame, band: tuple[float, float] = BAND, most: int = LEXICON) -> DataFrame:
+    """The lexicon of ``docs`` (text): hashes (word) of the words within the band, at most ``most``."""
     found = docs.select(F.explode(word_hashes(F.col("text"))).alias("word")).groupBy("word").count()
     n = docs.count()
     inside = found.where(F.col("count").between(band[0] * n, band[1] * n))
-    return [row["word"] for row in inside.orderBy(F.desc("count"), "word").limit(most).collect()]
+    return stored(inside.orderBy(F.desc("count"), "word").limit(most).select("word"))
 
 
-def _constant(numbers: list[int]) -> Column:
-    """An array of numbers as one constant of the plan, whatever its length."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
+def add_fingerprint(df: DataFrame, words: str, whole: str, name: str) -> DataFrame:
+    """``df`` with a new column ``name``: signatures of the first subsets that a
+    text's words in column ``words`` (distinct hashes in ascending order) are from.
 
+    A text without any word of the lexicon has the one signature in column
+    ``whole``, or none if this is null."""
+    subset = lambda i: F.shiftrightunsigned(F.get(words, i), 64 - SUBSET_BITS)
+    begins = F.filter(F.transform(words, lambda _, i: i), lambda i: (i == 0) | (subset(i) != subset(i - 1)))
 
-class Fingerprinter:
-    """Makes fingerprints, as arrays of signatures, with a lexicon of word hashes.
+    def signature(begin: Column, i: Column) -> Column:
+        end = F.coalesce(F.get("_begins", i + 1), F.size(words))
+        content = F.pmod(F.xxhash64(F.slice(words, begin + 1, end - begin)), F.lit(1 << _SIGNATURE_BITS))
+        return F.shiftleft(subset(begin), _SIGNATURE_BITS) + content
 
-    The lexicon has a bounded size and is part of the plan, as a hash table: the
-    words of each slot follow each other in one array, ``_starts`` says where."""
-
-    def __init__(self, lexicon: list[int]):
-        self.slots = 1 << len(lexicon).bit_length()
-        slots: list[list[int]] = [[] for _ in range(self.slots)]
-        for word in lexicon:
-            slots[word % self.slots].append(word)
-        starts = [1]
-        for slot in slots:
-            starts.append(starts[-1] + len(slot))
-        self._starts, self._words = _constant(starts), _constant([word for slot in slots for word in slot] or [0])
-
-    def knows(self, word: Column) -> Column:
-        """Whether the lexicon has a word, given its hash."""
-        slot = F.pmod(word, F.lit(self.slots)).cast("int")
-        start = F.get(self._starts, slot).cast("int")
-        return F.array_contains(F.slice(self._words, start, F.get(self._starts, slot + 1).cast("int") - start), word)
-
-    def add(self, df: DataFrame, text: str, name: str) -> DataFrame:
-        """``df`` with the fingerprint of column ``text`` as a new column ``name``.
-
-        A text without any word of the lexicon counts with all of its words."""
-        # Each step is a column of its own, so that it is worked out once.
-        all_words, words, starts = f"_all_{name}", f"_words_{name}", f"_starts_{name}"
-        known = F.filter(all_words, self.knows)
-        subset = lambda i: F.shiftrightunsigned(F.get(words, i), 64 - SUBSET_BITS)
-        begins = F.filter(F.transform(words, lambda _, i: i), lambda i: (i == 0) | (subset(i) != subset(i - 1)))
-
-        def signature(i: Column, k: Column) -> Column:
-            end = F.coalesce(F.get(starts, k + 1), F.size(words))
-            content = F.pmod(F.xxhash64(F.slice(words, i + 1, end - i)), F.lit(1 << _SIGNATURE_BITS))
-            return F.shiftleft(subset(i), _SIGNATURE_BITS) + content
-
-        return (
-            df.withColumn(all_words, word_hashes(F.col(text)))
-            .withColumn(words, known)
-            .withColumn(words, F.sort_array(F.when(F.size(words) > 0, F.col(words)).otherwise(F.col(all_words))))
-            .withColumn(starts, F.slice(begins, 1, SIGNATURES + 1))
-            .withColumn(name, F.slice(F.transform(starts, signature), 1, SIGNATURES))
-            .drop(all_words, words, starts)
-        )
+    found = F.slice(F.transform("_begins", signature), 1, SIGNATURES)
+    without = F.array_compact(F.array(F.pmod(whole, F.lit(1 << 32))))
+    # The beginnings are a column of their own, so that they are worked out once.
+    return df.withColumn("_begins", begins).withColumn(name, F.when(F.size(words) > 0, found).otherwise(without)).drop("_begins")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -98,7 +66,7 @@ def likeness(one: Column, other: Column) -> Column:
     subsets that either text has words of; 1 for two texts without words."""
     subsets = lambda signatures: F.transform(signatures, lambda s: F.shiftright(s, _SIGNATURE_BITS))
     compared = F.slice(F.array_sort(F.array_union(subsets(one), subsets(other))), 1, SIGNATURES)
-    equal = F.filter(F.array_intersect(one, other), lambda s: F.shiftright(s, _SIGNATURE_BITS) <= F.array_max(compared))
+    equal = F.array_intersect(compared, subsets(F.array_intersect(one, other)))
     return F.when(F.size(compared) > 0, F.size(equal) / F.size(compared)).otherwise(1.0)
 
 
@@ -113,7 +81,7 @@ def following_ids(docs: DataFrame) -> DataFrame:
     text's length.  A null doc_id comes first.
 
     The ids are sorted in ranges; only the first id of each range is gathered."""
-    ids = docs.groupBy("doc_id").agg(F.max(F.floor(F.length("text") / 4)).cast("int").alias("taken"))
+    ids = docs.groupBy("doc_id").agg(F.max(F.floor(F.coalesce(F.length("text"), F.lit(0)) / 4)).cast("int").alias("taken"))
     # Stored, so that every use below sees the same ranges.
     ranged = stored(ids.repartitionByRange("doc_id").withColumn("range", F.spark_partition_id()))
     firsts = ranged.groupBy("range").agg(F.min(F.struct("doc_id")).alias("first")).orderBy("range").collect()
@@ -128,6 +96,19 @@ def following_ids(docs: DataFrame) -> DataFrame:
     )
 
 
+def edited_texts(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` (doc_id, text) with the next doc_id and an edited text, whose
+    last quarter gave way to the beginning of the next text: (id, next_id, text, edited).
+
+    The ids are structs, which makes a null doc_id an id like any other."""
+    texts = docs.select(F.struct("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    links = following_ids(docs).select(F.struct("doc_id").alias("previous"), F.struct(F.col("next_id").alias("doc_id")).alias("id"), "taken")
+    beginnings = texts.join(links, "id").groupBy("previous", F.col("id").alias("next_id")).agg(F.min(F.left("text", "taken")).alias("beginning"))
+    taken = F.floor(F.length("text") / 4).cast("int")
+    edited = F.concat(F.left("text", F.length("text") - taken), F.left("beginning", taken))
+    return texts.join(beginnings, F.col("id") == F.col("previous")).select("id", "next_id", "text", edited.alias("edited"))
+
+
 def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprints of the texts of ``docs`` (doc_id, text) and of edited versions:
     (doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next).
@@ -135,28 +116,48 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     An edited text has its last quarter replaced by the beginning of the next
     document's text.  A null text counts as empty.  Rows that share a doc_id are
     each edited with the same next document; where several rows are next, with
-    the one whose beginning is the smallest."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    fingerprints = Fingerprinter(middle_words(texts))
-    links = following_ids(texts).withColumnRenamed("doc_id", "previous_id")
-    following = links.join(texts, F.col("next_id").eqNullSafe(F.col("doc_id")))
-    following = fingerprints.add(following, "text", "next_fingerprint")
-    beginning = F.struct(F.left("text", F.col("taken")).alias("text"), "next_fingerprint")
-    beginning = following.groupBy("previous_id").agg(F.min(beginning).alias("next"))
-    kept, taken = F.length("text") - F.floor(F.length("text") / 4), F.floor(F.length("text") / 4)
-    edited = F.concat(F.left("text", kept.cast("int")), F.left("next.text", taken.cast("int")))
-    pairs = texts.join(beginning, F.col("doc_id").eqNullSafe(F.col("previous_id"))).select(
-        "doc_id", "text", edited.alias("edited"), "next.next_fingerprint"
+    the one whose beginning is the smallest, and compared with the one whose
+    fingerprint is."""
+    # Zero stands for the text itself: it brings along what else is known of the
+    # text, and keeps texts without words of the lexicon.
+    lexicon = middle_words(docs)
+    lexicon = F.broadcast(lexicon.unionByName(docs.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("word"))))
+    whole = lambda words: F.when(F.size(words) > 0, F.xxhash64(F.sort_array(words)))
+    texts = edited_texts(docs).select(
+        "id",
+        F.monotonically_increasing_id().alias("row"),
+        F.struct("next_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")).alias("known"),
+        word_hashes(F.col("text")).alias("own"),
+        word_hashes(F.col("edited")).alias("new"),
+    )
+    texts = texts.withColumn("known", F.struct("known.*", whole("own").alias("own"), whole("new").alias("new")))
+    # Hashes are even, so one more marks a word of the edited text.
+    marked = F.concat(F.array(F.lit(0).cast("bigint")), "own", F.transform("new", lambda word: word + 1))
+    words = texts.select("id", "row", "known", F.explode(marked).alias("marked")).select(
+        "id",
+        "row",
+        F.when(F.col("marked") == 0, F.col("known")).alias("known"),
+        F.col("marked").bitwiseAND(-2).alias("word"),
+        (F.col("marked") % 2 != 0).alias("is_new"),
+    )
+    words = words.join(lexicon, "word")
+    # Texts are dealt out by id already, so this needs no further shuffle.
+    found = words.groupBy("id", "row").agg(
+        F.first("known", ignorenulls=True).alias("known"),
+        F.sort_array(F.collect_list(F.when(~F.col("is_new") & (F.col("word") != 0), F.col("word")))).alias("own"),
+        F.sort_array(F.collect_list(F.when(F.col("is_new"), F.col("word")))).alias("new"),
     )
-    both = fingerprints.add(fingerprints.add(pairs, "text", "own"), "edited", "after_edit")
-    return both.select(
-        "doc_id",
-        F.length("text").cast("bigint").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
+    found = add_fingerprint(add_fingerprint(found, "own", "known.own", "one"), "new", "known.new", "other")
+    found = stored(found.select("id", "known.next_id", "known", F.col("one").alias("own"), F.col("other").alias("new")))
+    following = found.groupBy(F.col("id").alias("next_id")).agg(F.min("own").alias("next"))
+    return found.join(following, "next_id").select(
+        "id.doc_id",
+        "known.n_chars",
+        "known.edited_sha256",
         fingerprint_text(F.col("own")).alias("fingerprint"),
-        fingerprint_text(F.col("after_edit")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("after_edit")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next_fingerprint")).alias("near_next"),
+        fingerprint_text(F.col("new")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("new")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next")).alias("near_next"),
     )
 
 

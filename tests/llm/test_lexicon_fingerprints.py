@@ -46,16 +46,17 @@ def alike(one, other):
 
 def test_signatures_hash_the_words_of_the_lexicon_by_subset(spark):
     docs = spark.createDataFrame([(i, prose(i % 7, n_words=300)) for i in range(20)], "doc_id long, text string")
-    lexicon = prints.middle_words(docs, band=(0.1, 0.5))
-    hashes = {r.w: r.h for r in docs.select(F.explode(F.split("text", " ")).alias("w")).select("w", F.xxhash64("w").alias("h")).collect()}
-    n_docs = {w: sum(w in words_of(r.text) for r in docs.collect()) for w in hashes}
-    assert sorted(lexicon) == sorted(hashes[w] for w, n in n_docs.items() if 2 <= n <= 10)
-    found = prints.Fingerprinter(lexicon).add(docs, "text", "f").select("text", prints.fingerprint_text(F.col("f")).alias("f")).collect()
-    for row in found:
-        used = {(hashes[w] % 2**64) // (2**64 // SUBSETS) for w in words_of(row.text) if hashes[w] in lexicon}
-        signatures = re.findall(".{8}", row.f)
-        assert len(signatures) == min(len(used), prints.SIGNATURES)
-        assert {subset(s) for s in signatures} <= used
+    texts = {r.doc_id: words_of(r.text) for r in docs.collect()}
+    hashes = {r.w: r.h for r in docs.select(F.explode(F.split("text", " ")).alias("w")).select("w", F.xxhash64("w").bitwiseAND(-2).alias("h")).collect()}
+    n_docs = {w: sum(w in words for words in texts.values()) for w in hashes}
+    lexicon = {r.word for r in prints.middle_words(docs, band=(0.1, 0.5)).collect()}
+    assert lexicon == {hashes[w] for w, n in n_docs.items() if 2 <= n <= 10}
+    lexicon = {r.word for r in prints.middle_words(docs).collect()}
+    for row in prints.compare_with_edits(docs).collect():
+        used = {(hashes[w] % 2**64) // (2**64 // SUBSETS) for w in texts[row.doc_id] if hashes[w] in lexicon}
+        found = re.findall(".{8}", row.fingerprint)
+        assert len(found) == min(len(used), prints.SIGNATURES) if used else len(found) == 1
+        assert not used or {subset(s) for s in found} <= used
 
 
 def test_a_changed_text_is_nearer_than_another(spark):
