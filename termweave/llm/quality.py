@@ -24,20 +24,27 @@ WORD = r"[^\x20\x09-\x0D]+"
 FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 
-def text_features(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``_quality`` that holds the FEATURES of its texts.
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
-    A null text has no words and no lines.  ``n_repeat_words`` counts the words
-    inside five-word windows that the text holds at least twice."""
-    every = [docs[c] for c in docs.columns]
-    whole = F.coalesce(docs[text], F.lit(""))
-    words = docs.select(*every, F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)).alias("_words"))
+
+def _lines(text: Column) -> Column:
+    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(WORD))
+
+
+def _n_symbols(text: Column) -> Column:
+    return F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^#*$%&|<>]+", ""))
+
+
+def add_repeated_words(docs: DataFrame, wanted: Column) -> DataFrame:
+    """``docs`` with ``_n_repeated``, the number of ``_words`` inside five-word windows
+    that the text holds at least twice.  Windows are only made where ``wanted`` is true."""
     # A window is known by the hash of its words, and by the index of its first one.
     window = lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(WINDOW)])
-    windows = words.withColumn(
+    windows = docs.withColumn(
         "_windows",
         F.when(
-            F.size("_words") >= WINDOW,
+            wanted & (F.size("_words") >= WINDOW),
             F.transform(F.sequence(F.lit(0), F.size("_words") - WINDOW), window),
         ),
     )
@@ -56,14 +63,22 @@ def text_features(docs: DataFrame, text: str = "text") -> DataFrame:
     covered = F.transform(
         "_starts", lambda start, j: F.least(F.lit(WINDOW), F.coalesce(F.get("_starts", j + 1) - start, F.lit(WINDOW)))
     )
-    lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
-    counted = found.withColumn("_lines", lines)
+    return found.withColumn("_n_repeated", F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)))
+
+
+def text_features(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with a struct column ``_quality`` that holds the FEATURES of its texts.
+
+    A null text has no words and no lines.  ``n_repeat_words`` counts the words
+    inside five-word windows that the text holds at least twice."""
+    words = docs.select(*[docs[c] for c in docs.columns], _words(docs[text]).alias("_words"))
+    counted = add_repeated_words(words, F.lit(True)).withColumn("_lines", _lines(F.col(text)))
     features = F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace(whole, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        _n_symbols(F.col(text)).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("n_repeat_words"),
+        F.col("_n_repeated").cast("long").alias("n_repeat_words"),
         F.size("_lines").cast("long").alias("n_lines"),
         # Keeps filters on the features above this step; pushed below it, they
         # would repeat all of its expressions for every use.
@@ -135,6 +150,73 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The rules of the cascade that drops documents, but for the number of words, which always comes first.
+CASCADE = ("symbols", "word_length", "repeated_lines", "few_letters", "capitals", "repeated_passages")
+
+
+def try_rule(docs: DataFrame, name: str, text: str = "text") -> DataFrame:
+    """``docs`` with ``_passes`` false for the texts that a rule rejects as well.
+
+    What the rule looks at is only worked out for texts that pass so far."""
+    passes, n_words = F.col("_passes"), F.size("_words")
+    if name == "repeated_passages":
+        docs = add_repeated_words(docs, passes)
+        rejected = 100 * F.col("_n_repeated") > MAX_REPEATED_PERCENT * n_words
+    else:
+        letters, chars = F.length(F.regexp_replace(text, r"\P{L}+", "")), F.length(F.array_join("_words", ""))
+        feature, rejected = {
+            "symbols": (_n_symbols(F.col(text)), lambda n: 10 * n > 3 * n_words),
+            "word_length": (chars, lambda n: (n < 2 * n_words) | (n > 15 * n_words)),
+            "repeated_lines": (_lines(F.col(text)), lambda lines: 10 * (F.size(lines) - F.size(F.array_distinct(lines))) > 3 * F.size(lines)),
+            "few_letters": (F.struct(letters.alias("letters"), chars.alias("chars")), lambda n: 2 * n["letters"] < n["chars"]),
+            "capitals": (
+                F.struct(letters.alias("letters"), F.length(F.regexp_replace(text, r"\P{Lu}+", "")).alias("capitals")),
+                lambda n: 10 * n["capitals"] > 7 * n["letters"],
+            ),
+        }[name]
+        docs = docs.withColumn(f"_{name}", F.when(passes, feature))
+        rejected = rejected(F.col(f"_{name}"))
+    return docs.withColumn("_passes", F.when(passes, ~rejected).otherwise(False))
+
+
+def start_cascade(docs: DataFrame) -> DataFrame:
+    """``docs`` with the ``_words`` of its texts, and ``_passes`` true where there are enough."""
+    return docs.withColumn("_words", _words(F.col("text"))).withColumn("_passes", F.size("_words") >= MIN_WORDS)
+
+
+def order_cascade(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> list[str]:
+    """The rules of ``CASCADE``, most rejections for their cost first.
+
+    Each is timed with all of its work on about ``sample_documents`` random documents."""
+    n = docs.count()
+    sample = start_cascade(docs.select("text").sample(min(1.0, sample_documents / max(n, 1)), seed=7)).persist()
+
+    def seconds(tried: DataFrame) -> tuple[float, int]:
+        began = time.perf_counter()
+        passed = tried.agg(F.count_if("_passes")).first()[0]
+        return time.perf_counter() - began, passed
+
+    runs = [seconds(sample) for _ in range(3)]
+    idle, passed = min(s for s, _ in runs), runs[0][1]
+    gain = {}
+    for name in CASCADE:
+        runs = [seconds(try_rule(sample, name)) for _ in range(2)]
+        gain[name] = (passed - runs[0][1]) / max(min(s for s, _ in runs) - idle, 1e-4)
+    sample.unpersist()
+    return sorted(gain, key=gain.get, reverse=True)
+
+
+def run_cascade(docs: DataFrame, order: list[str]) -> DataFrame:
+    """``docs`` with ``_passes``, which tells the texts that pass every rule, and what was worked out on the way."""
+    tried = start_cascade(docs)
+    for name in order:
+        tried = try_rule(tried, name)
+    return tried
+
+
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass every rule, with all their columns."""
-    return text_features(docs).where(verdict(order_rules(docs))).drop("_quality")
+    tried = run_cascade(docs, order_cascade(docs))
+    # The number keeps the filter above the cascade; pushed below it, it would repeat all of its steps.
+    verdict = F.struct("_passes", F.monotonically_increasing_id()).alias("_verdict")
+    return tried.select(*[F.col(f"`{c}`") for c in docs.columns], verdict).where("_verdict._passes").drop("_verdict")

@@ -63,6 +63,26 @@ def test_order_of_rules_changes_no_verdict(spark):
     assert one == other
 
 
+def test_cascade_gives_the_same_verdicts_in_any_order(spark):
+    docs = odd_documents(spark, [(50, "SHOUTING " * 3 + prose(5).upper(), "en"), (51, prose(6) + " #|" * 40, "en"), (52, "same line here\n" * 9, "en")])
+    features = quality.text_features(docs)
+    want = [r.kept for r in features.select(quality.verdict(list(quality.further_rules())).alias("kept")).collect()]
+    for order in (quality.CASCADE, quality.CASCADE[::-1]):
+        assert [r._passes for r in quality.run_cascade(docs, order).collect()] == want
+    assert sorted(quality.order_cascade(docs)) == sorted(quality.CASCADE)
+    for row in features.select("_quality", quality.base_failed().alias("failed")).collect():
+        n_words, _, _, _, repeated, *_ = row._quality
+        assert row.failed == (n_words < 10 or 100 * repeated > 20 * n_words)
+
+
+def test_texts_rejected_early_get_no_windows(spark):
+    docs = odd_documents(spark, [(50, prose(6) + " #|" * 40, "en")])
+    rows = {r.doc_id: r for r in quality.run_cascade(docs, ["symbols", "repeated_passages"]).collect()}
+    assert rows[1]._passes and rows[1]._windows
+    # One has too many symbols, the other too few words.
+    assert rows[50]._windows is None and rows[38]._symbols is None
+
+
 def test_good_documents_stay(spark):
     docs = odd_documents(spark)
     kept = quality.keep_good_documents(docs)
