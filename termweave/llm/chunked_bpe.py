@@ -3,14 +3,15 @@
 A rolling hash over eight bytes places chunk boundaries, so a passage is cut
 alike in every document that holds it, whatever stands before it.  Only the
 inner part of a chunk, from its first to its last gap between two letters, has
-the same ids everywhere; it is encoded once in a worker and looked up from then
-on.  What two neighbours leave at their joint is encoded anew as one piece.  A
+the same ids everywhere; a worker encodes it once and looks it up as long as it
+keeps turning up.  What two neighbours leave at their joint is encoded as one piece.  A
 chunk without such gaps goes into the joint whole, which thereby grows until
 both of its ends agree with an encoding of the whole text."""
 
 from __future__ import annotations
 
 import re
+from collections import OrderedDict
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -27,7 +28,7 @@ from termweave.sources.tables import read_table, spread
 WINDOW = 8
 # One boundary in about so many bytes.
 CHUNK = 1024
-# Chunks remembered by one Python worker, about 60 MB at most with CHUNK bytes each.
+# Chunks remembered by one Python worker, those used last, about 60 MB at most with CHUNK bytes each.
 REMEMBERED = 20_000
 LONGEST_REMEMBERED = 8 * CHUNK
 
@@ -50,16 +51,20 @@ class ChunkEncoder:
 
     def __init__(self, encoder: TextEncoder):
         self.encoder = encoder
-        self.known: dict[bytes, bytes] = {}
+        # The chunk that was not needed for longest comes first, and goes first.
+        self.known: OrderedDict[bytes, bytes] = OrderedDict()
         self.reused_bytes = 0
 
     def _inner_ids(self, part: bytes) -> bytes:
         ids = self.known.get(part)
         if ids is None:
             ids = self.encoder.encode(part.decode())
-            if len(self.known) < REMEMBERED and len(part) <= LONGEST_REMEMBERED:
+            if len(part) <= LONGEST_REMEMBERED:
                 self.known[part] = ids
+                if len(self.known) > REMEMBERED:
+                    self.known.popitem(last=False)
         else:
+            self.known.move_to_end(part)
             self.reused_bytes += len(part)
         return ids
 

@@ -125,3 +125,14 @@ def test_filter_cascade_is_exact(spark):
     asked = spark.range(3000).selectExpr("concat('k', id) as key", "id % 7 = 0 as want")
     is_listed = url_filter.filter_cascade(listed, asked.select("key"))
     assert asked.where(is_listed(asked["key"]) != asked["want"]).isEmpty()
+
+
+def test_new_passages_take_the_place_of_old_ones(monkeypatch):
+    monkeypatch.setattr(chunked_bpe, "REMEMBERED", 20)
+    encoder = chunked_bpe.ChunkEncoder(text_encoder(tokenizer_file()))
+    for i in range(40):
+        encoder.encode(prose(i, n_words=600))
+    assert len(encoder.known) == 20
+    before, late = encoder.reused_bytes, prose(100, n_words=600)
+    assert encoder.encode(late) == encoder.encode(late) == encoder.encoder.encode(late)
+    assert encoder.reused_bytes > before + len(late) // 2
