@@ -28,8 +28,10 @@ from termweave.sources.tables import read_table, spread
 SHINGLE = 3
 DISTANCE = 3
 SEED = 42
-# Fingerprints that the shards' tree is built from, at most about this many.
+# Fingerprints that a tree is built from, unless its shards would grow beyond SHARD.
 TREE_SAMPLE = 4096
+# About the most fingerprints that a shard gets besides those at its boundary.
+SHARD = 1 << 20
 # A shard splits further in its task while it has more members than this.
 COMPARED = 2048
 
@@ -143,14 +145,23 @@ def links_within(points: np.ndarray, half: int, distance: int) -> list[tuple[int
     return links
 
 
+def tree_size(n: int) -> tuple[int, int]:
+    """How many of ``n`` fingerprints to build the shards' tree from, and how many of these a leaf may hold.
+
+    More fingerprints make more shards rather than larger ones."""
+    sample = max(TREE_SAMPLE, -(-8 * n // SHARD))
+    return sample, max(8, sample * COMPARED // (2 * n))
+
+
 def link_fingerprints(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """Links (a, b) that connect every two rows of ``distinct`` (fingerprint) within ``distance`` bits."""
     ship_package(distinct.sparkSession)
     ranges, n = 1 << 20, max(distinct.count(), 1)
-    share = -(-ranges * TREE_SAMPLE // n)
+    size, leaf = tree_size(n)
+    share = -(-ranges * size // n)
     sample = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(ranges)) < share)
     known = np.sort(sample.toPandas()["fingerprint"].to_numpy(np.int64)).view(np.uint64)
-    trees = [VantageTree(known, half, distance // 2, leaf=max(8, TREE_SAMPLE * COMPARED // (2 * n))) for half in (0, 1)]
+    trees = [VantageTree(known, half, distance // 2, leaf) for half in (0, 1)]
 
     def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

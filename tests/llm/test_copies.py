@@ -84,6 +84,13 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert groups(lambda p: root.get(p, p - (1 << 64) if p >> 63 else p)) == groups(want.get)
 
 
+def test_more_fingerprints_make_more_shards_not_larger_ones():
+    for n in (1, 10_000, 10**6, 10**9, 10**12):
+        size, leaf = simhash.tree_size(n)
+        assert leaf * min(n / size, n) <= simhash.SHARD
+        assert size <= 10**7 and leaf >= 8
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     rows = connected_components(edges.union(spark.createDataFrame([(101, 100), (100, 100)], "a long, b long"))).collect()
