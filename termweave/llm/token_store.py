@@ -56,29 +56,23 @@ class EliasFano:
         high[ones] = 1
         return cls(n, low_bits, np.packbits(low.astype(np.uint8)).tobytes(), np.packbits(high).tobytes(), ones[::SELECT_STEP].astype(np.int32))
 
-    def __getitem__(self, i: int) -> int:
-        """The i-th number, from the bits around it."""
-        if not 0 <= i < self.n:
-            raise IndexError(i)
-        place, left = int(self.selected[i // SELECT_STEP]), i % SELECT_STEP
-        while left:
-            # A byte with all its ones before the wanted one is passed at once.
-            byte = self.high[(place + 1) // 8] & (0xFF >> (place + 1) % 8)
-            if byte.bit_count() < left:
-                left -= byte.bit_count()
-                place = (place + 1) // 8 * 8 + 7
-            else:
-                place += 1
-                left -= self.high[place // 8] >> (7 - place % 8) & 1
-        start = i * self.low_bits
-        low = sum((self.low[b // 8] >> (7 - b % 8) & 1) << k for k, b in enumerate(range(start, start + self.low_bits)))
-        return (place - i) << self.low_bits | low
-
-    def all(self) -> np.ndarray:
-        """All numbers."""
-        ones = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8)))
-        low = np.unpackbits(np.frombuffer(self.low, np.uint8), count=self.n * self.low_bits).reshape(self.n, self.low_bits)
-        return ((ones - np.arange(self.n)) << self.low_bits) + low @ (1 << np.arange(self.low_bits))
+    def select(self, places: np.ndarray) -> np.ndarray:
+        """The numbers at ``places``, from the bits around them: of the high
+        bits, only stretches between noted ones that hold a wanted one are read."""
+        places = np.asarray(places, np.int64)
+        if len(places) and not 0 <= places.min() <= places.max() < self.n:
+            raise IndexError(places)
+        high, ones = np.frombuffer(self.high, np.uint8), np.zeros(len(places), np.int64)
+        order = np.argsort(places, kind="stable")
+        steps, first = np.unique(places[order] // SELECT_STEP, return_index=True)
+        for step, wanted in zip(steps.tolist(), np.split(order, first[1:]), strict=True):
+            start = int(self.selected[step])
+            end = int(self.selected[step + 1]) if step + 1 < len(self.selected) else 8 * len(high)
+            bits = np.unpackbits(high[start // 8 : -(-end // 8)])
+            ones[wanted] = start + np.flatnonzero(bits[start % 8 :])[places[wanted] % SELECT_STEP]
+        at = places[:, None] * self.low_bits + np.arange(self.low_bits)
+        low = np.frombuffer(self.low, np.uint8)[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1
+        return ((ones - places) << self.low_bits) + low @ (1 << np.arange(self.low_bits))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], file: bytes, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -124,22 +118,54 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: bytes, end_id: int
     ordered.mapInArrow(lambda batches: _blocks(batches, file.value, end_id), BLOCKS).write.parquet(path)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One block at a time as Python objects."""
+    return (row for batch in batches for at in range(len(batch)) for row in batch.slice(at, 1).to_pylist())
+
+
+def _places(row: dict, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the documents at ``wanted`` start and end in their block, by its select structure."""
+    bounds = EliasFano(row["n_docs"], row["low_bits"], row["low"], row["high"], np.array(row["selected"]))
+    return np.where(wanted > 0, bounds.select(np.maximum(wanted - 1, 0)), 0), bounds.select(wanted)
+
+
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in (row for at in range(len(batch)) for row in batch.slice(at, 1).to_pylist()):
-            bounds = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"], np.array(row["selected"]))
-            ends = bounds.all()
-            starts = np.concatenate([[0], ends[:-1]])
-            ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}").astype("<u4")
-            sums = [crc32(ids[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+    for row in _rows(batches):
+        starts, ends = _places(row, np.arange(row["n_docs"]))
+        ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}").astype("<u4")
+        sums = [crc32(ids[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        yield pa.RecordBatch.from_pydict(
+            {
+                "block": np.full(len(ends), row["block"]), "doc_id": pa.array(row["doc_ids"], pa.int64()),
+                "start": starts, "n_tokens": ends - starts, "ids_crc32": pa.array(sums, pa.int64()),
+            }
+        )
+
+
+def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        starts, ends = _places(row, np.array([d["place"] for d in row["wanted"]]))
+        ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}")
+        for doc, start, end in zip(row["wanted"], starts.tolist(), ends.tolist(), strict=True):
             yield pa.RecordBatch.from_pydict(
-                {
-                    "block": np.full(len(ends), row["block"]), "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                    "start": starts, "n_tokens": ends - starts, "ids_crc32": pa.array(sums, pa.int64()),
-                }
+                {"doc_id": pa.array([doc["doc_id"]], pa.int64()), "ids": pa.array([ids[start:end].astype(np.int32)], pa.list_(pa.int32()))}
             )
 
 
+def read_documents(store: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The token ids of chosen documents: (doc_id, ids), with their end id.
+
+    ``store`` is a token store as ``spark.read.parquet`` gives it.  Documents
+    whose doc_id is in ``wanted`` (doc_id) are found by their block's select
+    structure; a null matches none, and rows that share a doc_id are all
+    returned."""
+    ship_package(store.sparkSession)
+    places = store.select("block", F.posexplode("doc_ids").alias("place", "doc_id")).join(wanted.select("doc_id"), "doc_id", "left_semi")
+    by_block = places.groupBy("block").agg(F.collect_list(F.struct("place", "doc_id")).alias("wanted"))
+    blocks = store.withColumn("n_docs", F.size("doc_ids")).drop("doc_ids", "n_tokens").join(by_block, "block")
+    return blocks.mapInArrow(_chosen, "doc_id long, ids array<int>")
+
+
 def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
     """Where each document of a token store lies: (doc_id, start, n_tokens, ids_crc32).
 
@@ -150,7 +176,7 @@ def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
     # A row for each two million ids, so this running sum stays short.
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.select("block", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before"))
-    inside = blocks.mapInArrow(_documents, "block long, doc_id long, start long, n_tokens long, ids_crc32 long")
+    inside = blocks.withColumn("n_docs", F.size("doc_ids")).mapInArrow(_documents, "block long, doc_id long, start long, n_tokens long, ids_crc32 long")
     return inside.join(starts, "block").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.llm.rows import stored
+from termweave.session import bounded_broadcast
 from termweave.sources.tables import read_table
 
 # Action, host and path; a rule fits its host's subdomains and all paths that begin like its own.
@@ -23,6 +24,9 @@ RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "exa
 # Without a rule, a host with one of these words in its name is blocked.
 BLOCKED_WORDS = ("adult", "bets", "casino", "gambling", "pills", "poker", "porn", "sex", "spam", "viagra", "warez", "xxx")
 
+# A longer list of keys is joined by shuffle where the first filter's mistakes are found.
+MAX_BROADCAST_KEYS = 1_000_000
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -63,7 +67,7 @@ def filter_cascade(listed: DataFrame, asked: DataFrame) -> Callable[[Column], Co
         filters.append(BloomFilter(inside, n_inside, n_hashes, len(filters)))
         wrong = outside.where(filters[-1].passes(F.col("key")))
         if len(filters) == 1:
-            wrong = wrong.distinct().join(F.broadcast(listed), "key", "left_anti")
+            wrong = wrong.distinct().join(bounded_broadcast(listed, MAX_BROADCAST_KEYS, "the list of keys"), "key", "left_anti")
         inside, outside = stored(wrong), inside
         n_inside, n_outside = inside.count(), n_inside
 

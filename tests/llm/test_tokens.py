@@ -49,7 +49,11 @@ def test_encoded_documents(spark, plain):
 def test_elias_fano_numbers(n, step):
     numbers = np.cumsum(np.random.default_rng(n).integers(0, step + 1, n))
     packed = token_store.EliasFano.of(numbers)
-    assert packed.all().tolist() == [packed[i] for i in range(n)] == numbers.tolist()
+    places = np.random.default_rng(1).integers(0, max(n, 1), min(n, 40))
+    assert packed.select(np.arange(n)).tolist() == numbers.tolist()
+    assert packed.select(places).tolist() == [packed.select([i])[0] for i in places] == numbers[places].tolist()
+    with pytest.raises(IndexError):
+        packed.select([n])
     assert len(packed.low) + len(packed.high) <= n * (2 + np.log2(step + 1)) / 8 + 3
 
 
@@ -70,6 +74,16 @@ def test_token_store_keeps_order(spark, plain, scratch, monkeypatch):
     assert token_store.read_boundaries(spark, f"{scratch}/empty").isEmpty()
 
 
+def test_chosen_documents_come_from_the_store(spark, plain, scratch):
+    docs = odd_documents(spark)
+    token_store.write_token_store(docs, f"{scratch}/store", tokenizer_file())
+    store = spark.read.parquet(f"{scratch}/store")
+    wanted = spark.createDataFrame([(0,), (33,), (37,), (42,), (42,), (9999,), (None,)], "doc_id long")
+    got = sorted((r.doc_id, r.ids) for r in token_store.read_documents(store, wanted).collect())
+    assert got == sorted((r.doc_id, [*plain(r.text), 2]) for r in docs.where("doc_id in (0, 33, 37, 42)").collect())
+    assert token_store.read_documents(store, wanted.where("false")).isEmpty()
+
+
 def test_packed_pieces_cover_every_document(spark, plain):
     docs = odd_documents(spark).where("doc_id is null and text is null or doc_id <> 42").coalesce(1)
     rows = packing.pack_documents(docs, tokenizer_file()).collect()
