@@ -57,6 +57,13 @@ def filter_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.filter_authors(feed.parse_posts(_lines(spark, data_dir)))
 
 
+def select_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the index jobs analyse: doc_id and text of every accepted line.
+
+    Repeated and edited lines of a document stay rows of their own."""
+    return feed.select_documents(feed.accepted_posts(_lines(spark, data_dir)))
+
+
 def read_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of every stop-word list."""
     return _read_stopwords(tables.stopword_lines(spark, data_dir))
@@ -223,6 +230,7 @@ AUTHOR_FILTERED_POSTS_SQL = (
     f"SELECT * FROM ({POST_FIELDS_SQL}) WHERE regexp_full_match(author_id, '[0-9]+')"
     " AND TRY_CAST(author_id AS BIGINT) > 100000"
 )
+POST_DOCUMENTS_SQL = f"{_FEED}\nSELECT doc_id, text FROM accepted"
 STOP_WORDS_SQL = "WITH " + sql_parts.STOP_LIST_CTES.strip() + "\nSELECT list_name, word FROM stop_words_nonempty"
 POST_TOKENS_SQL = (
     _FEED
