@@ -72,6 +72,12 @@ def test_splits_equal_the_best_of_all(spark):
     assert len(got) == len(tags) and {r.hashtag: (r.words, pytest.approx(r.score)) for r in got} == {t: likeliest(t, counts, total) for t in tags}
 
 
+def test_parts_of_hashtags_are_not_broadcast(spark):
+    tags = spark.createDataFrame([("bignews",)], "hashtag string")
+    split = phrases.split_hashtags(tags, spark.createDataFrame([("big", 2)], "term string, n long"))
+    assert "Broadcast" not in split._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hashtags_of_the_posts(spark, sf_small):
     rows = phrases.hashtag_words(spark, sf_small).collect()
     assert len(rows) == len({r.hashtag for r in rows}) > 0
