@@ -22,8 +22,6 @@ from termweave.sources.tables import read_table
 # In shorter ones a single character often changes what they say.
 FIRST_EDIT = 8
 BROADCAST_KEYS = 1_000_000
-# An edit changes the counts of these letters by two in all at most, which rules out most pairs at once.
-COUNTED = "etaoinsrhdlu"
 
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
@@ -50,6 +48,22 @@ def _close(a: str, b: str, first_edit: int) -> Column:
     return F.call_function("levenshtein", F.col(a), F.col(b), edits) >= 0
 
 
+def _sketch(line: str) -> Column:
+    """For 128 groups of neighbouring characters, whether the line has an odd number of them.
+
+    An edit removes two such neighbours and adds two at most, so it changes four groups at most."""
+
+    def add(sketch: Column, char: Column) -> Column:
+        group = F.hash(sketch["last"], char)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), group)
+        first = group.bitwiseAND(F.lit(64)) == 0
+        a, b = (F.when(here, sketch[half].bitwiseXOR(bit)).otherwise(sketch[half]) for half, here in (("a", first), ("b", ~first)))
+        return F.struct(char.alias("last"), a.alias("a"), b.alias("b"))
+
+    none = F.lit(0).cast("bigint")
+    return F.aggregate(F.split(line, ""), F.struct(F.lit("").alias("last"), none.alias("a"), none.alias("b")), add, lambda s: F.struct(s["a"], s["b"]))
+
+
 def _indexed(lines: DataFrame, first_edit: int) -> DataFrame:
     """``lines`` under every key that they may share with a line close to them.
 
@@ -78,15 +92,17 @@ def near_repeats(lines: DataFrame, first_edit: int = FIRST_EDIT) -> DataFrame:
     """Hashes of the lines that are close to another line which comes first."""
     keys = _indexed(lines.select("hash", "line"), first_edit).groupBy("key").agg(F.min("hash.a").alias("low"), F.max("hash.a").alias("high"))
     shared = bounded_broadcast(stored(keys.where("low <> high").select("key")), BROADCAST_KEYS, "keys shared by lines")
-    letters = [(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit("")))).alias(c) for c in COUNTED]
-    counts = F.struct(F.length("line").alias("length"), *letters).alias("counts")
-    members = _indexed(lines, first_edit).join(shared, "key").select("key", "hash", "place", counts)
-    members = stored(members.groupBy("key", "hash", "counts").agg(F.min("place").alias("place")))
-    texts = lines.join(members.select("hash").distinct(), "hash", "left_semi").select("hash", "line")
-    texts = stored(texts.distinct())
-
-    apart = sum((F.abs(F.col("counts")[c] - F.col("other.counts")[c]) for c in COUNTED), F.lit(0))
-    alike = (F.col("other.place") < F.col("place")) & (apart <= 2 * allowed_edits(F.col("counts")["length"], first_edit))
+    # Only places and hashes go through the join and the shuffle, never the lines themselves.
+    members = _indexed(lines, first_edit).select("key", "hash", "place").join(shared, "key")
+    members = stored(members.groupBy("key", "hash").agg(F.min("place").alias("place")))
+    found = bounded_broadcast(stored(members.select("hash").distinct()), BROADCAST_KEYS, "lines that share keys")
+    texts = stored(lines.join(found, "hash", "left_semi").select("hash", "line").distinct())
+    sketch = F.struct(F.length("line").alias("length"), allowed_edits(F.length("line"), first_edit).alias("edits"), _sketch("line").alias("groups"))
+    members = stored(members.join(texts.select("hash", sketch.alias("sketch")), "hash"))
+
+    apart = sum(F.bit_count(F.col(f"sketch.groups.{half}").bitwiseXOR(F.col(f"other.sketch.groups.{half}"))) for half in "ab")
+    near = F.abs(F.col("sketch.length") - F.col("other.sketch.length")) <= F.col("sketch.edits")
+    alike = (F.col("other.place") < F.col("place")) & near & (apart <= 4 * F.least("sketch.edits", "other.sketch.edits"))
 
     def repeats(later: DataFrame, earlier: DataFrame) -> DataFrame:
         pairs = later.join(earlier, "key").where(alike).select("hash", F.col("other.hash").alias("other_hash")).distinct()
@@ -94,7 +110,7 @@ def near_repeats(lines: DataFrame, first_edit: int = FIRST_EDIT) -> DataFrame:
         lines_of = pairs.join(texts, "hash").join(others, "other_hash")
         return lines_of.where(_close("line", "other_line", first_edit)).select("hash").distinct()
 
-    other = F.struct("place", "hash", "counts")
+    other = F.struct("place", "hash", "sketch")
     settled = stored(repeats(members, members.groupBy("key").agg(F.min(other).alias("other"))))
     left = members.join(settled, "hash", "left_anti")
     return settled.union(repeats(left, members.select("key", other.alias("other"))))

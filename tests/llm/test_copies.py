@@ -172,6 +172,22 @@ def test_lines_under_one_key_are_compared_whole(spark, monkeypatch):
     assert {r.doc_id for r in line_dedup.first_lines(docs).collect() if r.n_repeats} == {2, 3}
 
 
+def test_lines_stay_out_of_the_join_of_their_keys(spark, monkeypatch):
+    """A line has many keys, so a join by shuffle would write its text as many times."""
+    plans = []
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df.checkpoint()
+
+    monkeypatch.setattr(line_dedup, "stored", stored)
+    monkeypatch.setattr(line_dedup, "BROADCAST_KEYS", 0)
+    docs = spark.createDataFrame([(1, "a line of some words"), (2, "a line of some wards")], "doc_id long, text string")
+    assert [r.doc_id for r in line_dedup.first_lines(docs).collect() if r.n_repeats] == [2]
+    columns = next(p for p in plans if "Join Inner" in p).split("AS key#")[1].splitlines()[0]
+    assert "place#" in columns and "line#" not in columns
+
+
 def test_repeated_lines_of_odd_documents(spark):
     docs = odd_documents(spark, [(90, prose(1, "de"), "de")])
     rows = {r.doc_id: r for r in line_dedup.first_lines(docs).collect()}
