@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.operators.analysis import MAX_BROADCAST_ROWS, _checked
+from termweave.session import shared_dir
 
 STEMMABLE = r"\A[a-z]{3,49}\z"
 _DOUBLED = r"([b-df-hj-np-tv-z])\1\z"
@@ -145,7 +146,9 @@ def _with_candidates(vocab: DataFrame) -> DataFrame:
 
 def kstem_vocabulary(terms: DataFrame, lexicon: DataFrame, term: str = "term") -> DataFrame:
     """Distinct terms with their Krovetz-style stem and a changed flag."""
-    vocab = terms.select(F.col(term).alias("term")).distinct()
+    shared_dir(terms.sparkSession)
+    # Stored, as it is read twice and takes far longer to make than to read.
+    vocab = terms.select(F.col(term).alias("term")).distinct().checkpoint()
     v = _with_candidates(vocab)
     words = lexicon.select(F.col("word").alias("cand")).distinct()
     n = lexicon.count()
