@@ -3,7 +3,7 @@ shuffle, bounded broadcasts, pruned scans and pushed filters."""
 
 import pytest
 
-from termweave.plans import authors, corpus, jobs, saved, timeline
+from termweave.plans import authors, corpus, jobs, posts, saved, suggestions, timeline
 from termweave.sources import tables
 
 
@@ -17,6 +17,11 @@ def test_no_python_udfs(spark, sf_small, query):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+@pytest.mark.parametrize("query", [posts.kstem_vocabulary, suggestions.suggest_terms])
+def test_vocabulary_is_made_once(spark, sf_small, query):
+    assert "regexp_extract_all" not in _plan(query(spark, sf_small))
+
+
 def test_partial_count_before_exchange(spark, sf_small):
     df = jobs.build_index(spark, sf_small)
     text = df._jdf.queryExecution().executedPlan().toString()
