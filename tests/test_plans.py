@@ -22,6 +22,12 @@ def test_vocabulary_is_made_once(spark, sf_small, query):
     assert "regexp_extract_all" not in _plan(query(spark, sf_small))
 
 
+def test_ordinary_words_are_neither_cut_nor_translated(spark, sf_small):
+    # The slow ways are kept for texts with long runs and for words beyond ASCII.
+    plan = _plan(posts.stem_vocabulary(spark, sf_small))
+    assert "[^ ]{256}" in plan and "octet_length" in plan
+
+
 def test_partial_count_before_exchange(spark, sf_small):
     df = jobs.build_index(spark, sf_small)
     text = df._jdf.queryExecution().executedPlan().toString()
