@@ -28,6 +28,13 @@ def test_ordinary_words_are_neither_cut_nor_translated(spark, sf_small):
     assert "[^ ]{256}" in plan and "octet_length" in plan
 
 
+@pytest.mark.parametrize("query", [timeline.hourly_term_counts, timeline.new_terms_by_day])
+def test_time_is_read_once_a_line(spark, sf_small, query):
+    # Plans are printed from the last step to the first.
+    plan = _plan(query(spark, sf_small))
+    assert plan.index("Generate ") < plan.index("shiftright")
+
+
 def test_partial_count_before_exchange(spark, sf_small):
     df = jobs.build_index(spark, sf_small)
     text = df._jdf.queryExecution().executedPlan().toString()
