@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.functions.fields import created_ms
-from termweave.plans.common import terms_stop_then_stem
-from termweave.plans.timeline import day_of
+from termweave.plans.timeline import dated_terms, day_of
 from termweave.session import fresh_path
 from termweave.sources import tables
 
@@ -22,7 +20,7 @@ SKETCH_SIZE = 14
 
 def add_trends(lines: DataFrame, lexicon: DataFrame, path: str) -> None:
     """Add the figures of new feed ``lines`` to those stored at ``path``."""
-    terms = terms_stop_then_stem(lines, lexicon, carry=("author_id",)).withColumn("ms", created_ms(F.col("doc_id"))).where("ms is not null")
+    terms = dated_terms(lines, lexicon, carry=("author_id",))
     figures = terms.groupBy(day_of(F.col("ms")).alias("day"), "term").agg(
         F.count("*").alias("n"),
         F.hll_sketch_agg("doc_id", SKETCH_SIZE).alias("docs"),
