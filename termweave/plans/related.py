@@ -3,10 +3,19 @@
 Terms found in exactly the same documents have the same related terms and scores,
 so documents are compared by one name for each such group.  Most of a large
 vocabulary occurs in one document only, and a long document's many rare terms
-thereby count as one."""
+thereby count as one.
+
+Names are numbered from the most frequent on.  Pairs of frequent names are summed
+up where their documents are, as there are few different ones.  A rare name is in
+few documents, so it gets the names of each.  Pairs are then counted and cut to
+the best in one place for each name, and never moved one by one."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,22 +24,132 @@ from termweave.plans.common import terms_stop_then_stem
 from termweave.session import shared_dir
 from termweave.sources import tables
 
-# A document's names are paired in blocks of about this many, each in a task of its own if need be.
+# A document's names are passed on in blocks of about this many.
 BLOCK_NAMES = 1000
-
-
-def _count_pairs(names: DataFrame) -> DataFrame:
-    """Documents that hold both names, for every two of ``names`` (doc_id, name): (one, other, n_both).
-
-    ``one`` is never above ``other``; they are equal in the rows that pair a name with itself."""
-    sizes = names.groupBy("doc_id").agg(F.ceil(F.count("*") / BLOCK_NAMES).cast("int").alias("blocks"))
-    sized = names.join(sizes, "doc_id")
-    blocks = sized.groupBy("doc_id", F.pmod(F.xxhash64("name"), "blocks").cast("int").alias("block")).agg(
-        F.collect_list("name").alias("others")
-    )
-    every = sized.select("doc_id", F.col("name").alias("one"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    pairs = every.join(blocks, ["doc_id", "block"]).select("one", F.explode("others").alias("other"))
-    return pairs.where("one <= other").groupBy("one", "other").agg(F.count("*").alias("n_both"))
+# So many of the most frequent names have their pairs summed up where the documents are.
+FREQUENT_NAMES = 512
+# Pairs that one task counts, about.
+TASK_PAIRS = 20_000_000
+# Pairs held before they are added up.
+PAIRS_AT_A_TIME = 4_000_000
+
+LISTS = "one int, others array<int>, n array<int>"
+
+
+def _number_names(names: DataFrame) -> DataFrame:
+    """``names`` (term, df) with a number ``id`` from 0, the most frequent first and equal ones by term."""
+    placed = names.orderBy(F.desc("df"), "term").withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33)
+    before, start = [], 0
+    for row in placed.groupBy(part.alias("part")).count().orderBy("part").collect():
+        before.append((row["part"], start))
+        start += row["count"]
+    first = F.broadcast(names.sparkSession.createDataFrame(before, "_part bigint, _first bigint"))
+    row = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(first, part == F.col("_part")).select("term", "df", (F.col("_first") + row).cast("int").alias("id"))
+
+
+def _frequent_pairs(docs: DataFrame) -> DataFrame:
+    """How many of ``docs`` (ids) hold both names, for every two frequent names, summed up by part of ``docs``."""
+    size, at_a_time = FREQUENT_NAMES, PAIRS_AT_A_TIME
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        together = np.zeros(size * size, dtype=np.int64)
+        for batch in batches:
+            lists = batch.column(0)
+            ids, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
+            doc = np.repeat(np.arange(len(lists)), np.diff(ends, prepend=0))
+            doc, ids = doc[ids < size], ids[ids < size].astype(np.int64)
+            # Each name is paired with all of its document, for some of the names at a time.
+            lengths = np.bincount(doc, minlength=len(lists))
+            starts, widths = (np.cumsum(lengths) - lengths)[doc], lengths[doc]
+            step = max(1, at_a_time // size)
+            for a in range(0, len(ids), step):
+                width = widths[a : a + step]
+                place = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
+                pairs = np.repeat(ids[a : a + step], width) * size + ids[np.repeat(starts[a : a + step], width) + place]
+                together += np.bincount(pairs, minlength=size * size)
+        for one, row in enumerate(together.reshape(size, size)):
+            others = np.flatnonzero(row)
+            if len(others):
+                yield pa.RecordBatch.from_pydict(
+                    {"one": pa.array([one], pa.int32()), "others": pa.array([others], pa.list_(pa.int32())), "n": pa.array([row[others]], pa.list_(pa.int32()))}
+                )
+
+    return docs.select("ids").mapInArrow(count, LISTS)
+
+
+def _best_pairs(lists: DataFrame, n_partitions: int, n_documents: int, sizes: list[tuple[int, int]], k: int) -> DataFrame:
+    """The pairs of ``lists`` (one, others, n) that can be among the ``k`` best of a name: (id, other_id, n_both).
+
+    ``sizes`` has the first name of each document frequency, and that frequency.
+    Pairs of a rare and a frequent name are only listed under the rare one.  Of
+    others that are equally frequent and score the same, the first ``k`` are enough."""
+    size, at_a_time = FREQUENT_NAMES, PAIRS_AT_A_TIME
+    firsts, frequencies = (np.array(column, dtype=np.int64) for column in zip(*sizes)) if sizes else (np.zeros(0, np.int64),) * 2
+
+    def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = np.concatenate(keys), np.concatenate(counts)
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        return keys[starts], np.add.reduceat(counts, starts)
+
+    def best(one: np.ndarray, other: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        df_one, df = (frequencies[np.searchsorted(firsts, ids, side="right") - 1] for ids in (one, other))
+        together, by_chance = n.astype(float) * n_documents, df_one.astype(float) * df
+        beyond = together > by_chance
+        one, other, n, df = one[beyond], other[beyond], n[beyond], df[beyond]
+        score = n * np.log(together[beyond] / by_chance[beyond])
+        order = np.lexsort((other, -score, one))
+        one, other, n, df, score = one[order], other[order], n[order], df[order], score[order]
+        if not len(one):
+            return
+        place = np.arange(len(one))
+        new_name = np.diff(one, prepend=-1) != 0
+        start = np.maximum.accumulate(np.where(new_name, place, 0))
+        alike = new_name | (np.diff(score, prepend=-1.0) != 0) | (np.diff(df, prepend=-1) != 0)
+        alike = np.maximum.accumulate(np.where(alike, place, 0))
+        end = np.append(np.flatnonzero(new_name)[1:], len(one))[np.cumsum(new_name) - 1]
+        # Scores that are equal to nine decimals are decided by the terms, later.
+        least = score[np.minimum(start + k, end) - 1] - 2e-9
+        keep = (score >= least) & (place - alike < k)
+        yield pa.RecordBatch.from_pydict({"id": one[keep].astype(np.int32), "other_id": other[keep].astype(np.int32), "n_both": n[keep]})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, held, limit = [], [], 0, at_a_time
+        for batch in batches:
+            others = batch.column(1)
+            ones = np.repeat(batch.column(0).to_numpy().astype(np.int64), others.value_lengths().to_numpy())
+            keys.append(ones << 32 | others.flatten().to_numpy())
+            counts.append(batch.column(2).flatten().to_numpy().astype(np.int64))
+            held += len(ones)
+            if held > limit:
+                key, count = add_up(keys, counts)
+                keys, counts, held = [key], [count], len(key)
+                limit = max(at_a_time, 2 * held)
+        if not held:
+            return
+        key, n = add_up(keys, counts)
+        one, other = key >> 32, key & 0xFFFFFFFF
+        yield from best(one, other, n)
+        mixed = (one >= size) & (other < size)
+        yield from best(other[mixed], one[mixed], n[mixed])
+
+    return lists.repartition(n_partitions, "one").mapInArrow(run, "id int, other_id int, n_both bigint")
+
+
+def _near_names(docs: DataFrame, n_documents: int, names: DataFrame, k: int) -> DataFrame:
+    """Pairs of ``names`` (id, df) that can be among the ``k`` best of a name, counted over ``docs`` (ids)."""
+    spark = docs.sparkSession
+    sizes = [tuple(row) for row in names.groupBy("df").agg(F.min("id").alias("first")).select("first", "df").orderBy("first").collect()]
+    rare = F.filter("ids", lambda x: x >= FREQUENT_NAMES)
+    n_pairs = docs.agg(F.sum(F.size(rare).cast("bigint") * F.size("ids"))).first()[0] or 0
+    n_partitions = n_pairs // TASK_PAIRS + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    starts = F.sequence(F.lit(1), F.size("ids"), F.lit(BLOCK_NAMES))
+    blocks = docs.select(rare.alias("rare"), F.explode(F.transform(starts, lambda at: F.slice("ids", at, BLOCK_NAMES))).alias("others"))
+    lists = blocks.select(F.explode("rare").alias("one"), "others", F.transform("others", lambda _: F.lit(1)).alias("n"))
+    return _best_pairs(lists.unionByName(_frequent_pairs(docs)), n_partitions, n_documents, sizes, k)
 
 
 def relate_terms(terms: DataFrame, k: int = 10) -> DataFrame:
@@ -41,7 +160,6 @@ def relate_terms(terms: DataFrame, k: int = 10) -> DataFrame:
     wins.  Repeated rows count once; a term without related ones has no rows."""
     shared_dir(terms.sparkSession)
     held = terms.select("term", "doc_id").distinct().checkpoint()
-    n_documents = held.select("doc_id").distinct().count()
     same_documents = F.struct(
         F.count("*").alias("df"), F.bit_xor(F.xxhash64("doc_id")).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), "doc_id")).alias("b")
     )
@@ -51,29 +169,25 @@ def relate_terms(terms: DataFrame, k: int = 10) -> DataFrame:
     first = F.row_number().over(Window.partitionBy("docs").orderBy("term"))
     members = groups.withColumn("n", first).where(F.col("n") <= k + 1)
     members = members.groupBy("docs").agg(F.sort_array(F.collect_list("term")).alias("members")).checkpoint()
-    # Pairs carry the document frequency with the name, which saves joining it to them.
-    name = F.struct(F.col("members")[0].alias("term"), F.col("docs.df").alias("df")).alias("name")
-    names = members.select(name, F.col("members")[0].alias("term"))
-    pairs = _count_pairs(held.join(names, "term").select("doc_id", "name"))
-
-    together = F.col("n_both").cast("double") * n_documents
-    by_chance = F.col("one.df").cast("double") * F.col("other.df")
-    scored = pairs.where(together > by_chance).withColumn("score", F.col("n_both") * F.log(together / by_chance))
-    way = lambda a, b: F.struct(F.col(f"{a}.term").alias("name"), F.col(f"{b}.term").alias("other"))
-    ways = F.when(F.expr("one = other"), F.array(way("one", "other"))).otherwise(F.array(way("one", "other"), way("other", "one")))
-    both_ways = scored.select("n_both", "score", F.inline(ways))
+    names = _number_names(members.select(F.col("members")[0].alias("term"), F.col("docs.df").alias("df"))).checkpoint()
+    docs = held.join(names, "term").groupBy("doc_id").agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids").checkpoint()
+    # Every document has a name for each of its terms.
+    n_documents = docs.count()
+    near = _near_names(docs, n_documents, names, k + 1)
 
     # The best k + 1 terms are among the first members of the best k + 1 groups.
-    best = Window.partitionBy("name").orderBy(F.round("score", 9).desc(), "other")
-    near = both_ways.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
-    by_name = members.withColumn("name", F.col("members")[0])
+    by_id = members.join(names.withColumnRenamed("term", "name"), F.col("members")[0] == F.col("name")).select("id", "df", "docs", "members").checkpoint()
+    one = by_id.select("id", F.col("df").alias("one_df"), "docs")
+    found = near.join(by_id.select(F.col("id").alias("other_id"), "df", "members"), "other_id").join(one.drop("docs"), "id")
+    together = F.col("n_both").cast("double") * n_documents
+    by_chance = F.col("one_df").cast("double") * F.col("df")
+    scored = found.withColumn("score", F.col("n_both") * F.log(together / by_chance))
     candidate = F.struct((-F.round("score", 9)).alias("order"), F.col("related"), F.col("n_both"), F.col("score"))
     lists = (
-        near.join(by_name.select(F.col("name").alias("other"), "members"), "other")
-        .select("name", "n_both", "score", F.explode("members").alias("related"))
-        .groupBy("name")
+        scored.select("id", "n_both", "score", F.explode("members").alias("related"))
+        .groupBy("id")
         .agg(F.slice(F.sort_array(F.collect_list(candidate)), 1, k + 1).alias("best"))
-        .join(by_name.select("name", "docs"), "name")
+        .join(one, "id")
         .select("docs", "best")
         .checkpoint()
     )

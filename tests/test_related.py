@@ -38,6 +38,17 @@ def test_every_pair_counts_in_short_and_long_documents(spark, monkeypatch):
     assert relate(spark, rows, 5) == brute_force(rows, 5)
 
 
+def test_frequent_and_rare_names_give_every_pair(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(f"w{int(rng.paretovariate(0.7)) % 60}", str(rng.randrange(30))) for _ in range(400)]
+    want = brute_force(rows, 4)
+    for n_frequent, at_a_time in ((1, 7), (5, 20), (1000, 50)):
+        monkeypatch.setattr(related, "FREQUENT_NAMES", n_frequent)
+        monkeypatch.setattr(related, "PAIRS_AT_A_TIME", at_a_time)
+        monkeypatch.setattr(related, "TASK_PAIRS", 500)
+        assert relate(spark, rows, 4) == want
+
+
 def test_terms_of_the_same_documents_and_of_all_documents(spark):
     rows = [("a", "1"), ("b", "1"), ("b", "1"), ("c", "1"), ("all", "1"), ("all", "2"), ("alone", "2")]
     score = round(math.log(2), 9)
