@@ -109,6 +109,21 @@ def test_an_alert_is_raised_once(spark, folder, scratch):
     assert sorted(map(tuple, alerts)) == sorted((q, d) for q, d, _ in got)
 
 
+def test_queries_with_the_same_terms_share_their_matches(spark, folder, scratch):
+    lexicon, lines = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("lexicon", "post_lines"))
+    queries = spark.createDataFrame([(1, "lake shore"), (2, "Shore, the LAKE"), (3, "lake"), (4, "shore sand"), (5, None)], "query_id bigint, query string")
+    posts = [(NOON, "lake by the shore"), (LATER, "lake lake"), (LATER, "shore")]
+    lines = lines.limit(0).union(
+        spark.createDataFrame([("f", i, None, f"{doc}\t500001\tann\tAnn\t{text}\t-") for i, (doc, text) in enumerate(posts)], lines.schema)
+    )
+    lines.coalesce(1).write.parquet(f"{scratch}/land")
+    streams.start_query_alerts(streams.feed_stream(spark, f"{scratch}/land"), queries, lexicon, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    got = sorted((r.query_id, r.doc_id) for r in streams.read_query_alerts(spark, f"{scratch}/out").collect())
+    assert got == sorted([(1, NOON), (2, NOON), (3, NOON), (3, LATER)])
+    # Both queries for the lake's shore stand on one stored match.
+    assert spark.read.parquet(f"{scratch}/out/matches/deltas/batch_id=0").count() == 3
+
+
 def test_repeated_lines_of_a_text_file_count_each(spark, scratch):
     line = f"{NOON}\t500001\tann\tAnn\triver river\t-"
     spark.createDataFrame([(line,)] * 5, "value string").coalesce(1).write.text(f"{scratch}/land")
